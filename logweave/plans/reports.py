@@ -178,3 +178,26 @@ def error_seconds_in_time_order_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def max_message_length_by_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return max_message_length_by_level(tables.log_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the reports with their defaults, over the views
+# of ``PARSED_LINES_SQL``.
+LEVEL_COUNTS_IN_RANGE_SQL = """
+SELECT level, count(*) AS n FROM uvalid
+WHERE time_ms > 55060940 AND time_ms < 55139280 AND regexp_matches(message, '[0-4a-cN-R]+') GROUP BY level
+"""
+ERROR_SECOND_COUNTS_SQL = """
+SELECT split_part(time_text, '.', 1) AS bucket, count(*) AS n FROM uvalid
+WHERE level = 'ERROR' AND regexp_matches(message, '[0-4a-cN-R]+') GROUP BY 1
+"""
+BUSIEST_ERROR_SECONDS_SQL = (
+    "SELECT bucket, n, row_number() OVER (ORDER BY n DESC, bucket) AS pos FROM (" + ERROR_SECOND_COUNTS_SQL + ")"
+)
+ERROR_SECONDS_IN_TIME_ORDER_SQL = (
+    "SELECT bucket, n, row_number() OVER (ORDER BY bucket) AS pos FROM (" + ERROR_SECOND_COUNTS_SQL + ")"
+)
+LEVEL_COUNTS_SQL = "SELECT level, count(*) AS n FROM uvalid GROUP BY level"
+LONGEST_MATCHING_MESSAGE_SQL = """
+SELECT level, CAST(max(length(message)) AS BIGINT) AS max_length FROM valid
+WHERE regexp_matches(message, '[0-4a-cN-R]+') GROUP BY level
+"""
