@@ -201,3 +201,15 @@ LONGEST_MATCHING_MESSAGE_SQL = """
 SELECT level, CAST(max(length(message)) AS BIGINT) AS max_length FROM valid
 WHERE regexp_matches(message, '[0-4a-cN-R]+') GROUP BY level
 """
+
+
+def top_error_seconds(lines: DataFrame, k: int = 10, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """The ``k`` busiest seconds of matching error lines (a top-k report)."""
+    return busiest_error_seconds(lines, pattern, level).filter(F.col("pos") <= F.lit(int(k)))
+
+
+def top_error_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_error_seconds(tables.log_lines(spark, tables_dir))
+
+
+TOP_ERROR_SECONDS_SQL = "SELECT * FROM (" + BUSIEST_ERROR_SECONDS_SQL + ") WHERE pos <= 10"
