@@ -108,5 +108,5 @@ def utc_date(ts: str | Column) -> Column:
 
 def utc_timestamp(day: str | Column, ms_of_day: str | Column) -> Column:
     """Midnight UTC of ``day`` plus ``ms_of_day`` milliseconds, as a TIMESTAMP."""
-    micros = F.unix_date(_col(day)).cast("long") * MICROS_PER_DAY + _col(ms_of_day) * 1000
+    micros = F.unix_date(_col(day)).cast("long") * MICROS_PER_DAY + _col(ms_of_day).cast("long") * 1000
     return F.timestamp_micros(micros)
