@@ -94,3 +94,14 @@ parsed AS (
 valid AS (SELECT * FROM parsed WHERE is_valid),
 uvalid AS (SELECT DISTINCT ON (line_id) * FROM valid)
 """
+
+
+def over_parsed(sql: str, *views: str) -> str:
+    """Prefix reference SQL with the ``parsed``/``valid``/``uvalid`` views (and ``views``)."""
+    prefix = "WITH " + PARSED_LINES_SQL.strip()
+    for v in views:
+        prefix += ",\n" + v.strip()
+    body = sql.strip()
+    if body[:5].upper() == "WITH ":
+        return prefix + ",\n" + body[5:]
+    return prefix + "\n" + body

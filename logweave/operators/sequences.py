@@ -70,7 +70,9 @@ def gap_sessions(
     gap of time per group, however many events there are.
     """
     group = list(group)
-    gap = f"{int(gap_seconds)} seconds"
+    # session_window joins events up to and including the gap apart; one
+    # microsecond less makes it "less than the gap" at timestamp precision.
+    gap = f"{int(gap_seconds) * 1_000_000 - 1} microseconds"
     cells = df.withColumn("_cell", F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * 1_000_000)))
     partial = cells.groupBy(*group, "_cell", F.session_window(F.col(ts), gap).alias("_sw")).agg(
         F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n")

@@ -1,7 +1,8 @@
 """MinHash signatures and LSH bands as Spark column expressions.
 
-A message's shingles are its distinct words with digit runs folded to ``0``,
-so the same template with different numbers has the same shingle set.  Each
+A message's shingles are its distinct lower-cased words, where every word
+holding a digit (a number, an id, a duration) counts as the same word, so
+one template with different numbers has one shingle set.  Each
 of ``bands * rows`` hash functions is ``xxhash64(seed, shingle)`` and the
 signature keeps its minimum over the shingles; two messages share a band
 with probability about ``1 - (1 - J**rows) ** bands`` for Jaccard similarity
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 
 def shingles(message: str | Column) -> Column:
-    """Distinct lower-cased words with every digit run replaced by ``0``."""
+    """Distinct lower-cased words; any word holding a digit becomes ``#``."""
     m = F.col(message) if isinstance(message, str) else message
-    words = F.split(F.lower(F.regexp_replace(m, r"[0-9]+", "0")), r"\s+")
-    return F.array_distinct(F.filter(words, lambda w: w != ""))
+    words = F.filter(F.split(F.lower(m), r"\s+"), lambda w: w != "")
+    return F.array_distinct(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit("#")).otherwise(w)))
 
 
 def minhash(sh: Column, seed: int) -> Column:
