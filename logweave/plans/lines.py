@@ -290,3 +290,9 @@ SELECT line_id,
 FROM (SELECT DISTINCT ON (line_id) line_id, regexp_replace(value, '[ \r]+$', '') AS c FROM log_lines)
 WHERE regexp_matches(c, '^((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}) \[(.*?)\] ([^ ]+) +(?:([^ ]+) -|-)(?: (.*))?$', 's')
 """
+BUILD_PARSED_LOG_TABLE_SQL = """
+SELECT DISTINCT ON (line_id) line_id, host, file_path, line_no, time_text, level, message, is_valid, time_ms,
+  CASE WHEN is_valid THEN split_part(time_text, '.', 1) END AS bucket,
+  CASE WHEN is_valid THEN CAST(length(message) AS BIGINT) END AS message_length, ingested_at
+FROM parsed
+"""

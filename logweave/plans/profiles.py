@@ -200,3 +200,33 @@ WITH c AS (SELECT host, split_part(time_text, '.', 1) AS bucket, count(*) AS n F
 s AS (SELECT *, avg(n) OVER (PARTITION BY host) AS mu, stddev_pop(n) OVER (PARTITION BY host) AS sd FROM c)
 SELECT host, bucket, n, (n - mu) / sd AS z FROM s WHERE sd > 0 AND n > mu + 3 * sd
 """
+
+
+def full_layout_sql() -> str:
+    """The full-layout rows as a DuckDB view named ``full_rows`` (with host)."""
+    from logweave.plans.lines import PARSE_FULL_LAYOUT_SQL
+
+    body = PARSE_FULL_LAYOUT_SQL.strip().replace(
+        "SELECT line_id,\n", "SELECT line_id, host,\n", 1
+    ).replace("SELECT DISTINCT ON (line_id) line_id, regexp_replace", "SELECT DISTINCT ON (line_id) line_id, host, regexp_replace", 1)
+    return "full_rows AS (" + body + ")"
+
+
+THREAD_ACTIVITY_SQL = "SELECT thread, count(*) AS lines, count(*) FILTER (WHERE level = 'ERROR') AS error_lines FROM full_rows GROUP BY 1"
+LOGGER_ERROR_COUNTS_SQL = (
+    "SELECT logger, count(*) AS error_lines FROM full_rows WHERE logger IS NOT NULL AND level IN ('ERROR', 'FATAL') GROUP BY 1"
+)
+REPEATED_MESSAGES_SQL = (
+    "SELECT message, count(*) AS lines, count(DISTINCT host) AS hosts FROM full_rows GROUP BY 1 HAVING count(*) >= 2"
+)
+LEVEL_DRIFT_DAY_OVER_DAY_SQL = """
+WITH s AS (""" + LEVEL_SHARE_PER_DAY_SQL + """),
+d AS (SELECT DISTINCT log_date FROM s WHERE log_date IS NOT NULL),
+pairs AS (SELECT log_date FROM d WHERE log_date - INTERVAL 1 DAY IN (SELECT log_date FROM d)),
+lv AS (SELECT p.log_date, s.level FROM pairs p JOIN s ON s.log_date = p.log_date OR s.log_date = p.log_date - INTERVAL 1 DAY
+       GROUP BY 1, 2)
+SELECT lv.log_date, lv.level, coalesce(c.share, 0) AS share, coalesce(b.share, 0) AS prev_share,
+       coalesce(c.share, 0) - coalesce(b.share, 0) AS delta
+FROM lv LEFT JOIN s c ON c.log_date = lv.log_date AND c.level = lv.level
+        LEFT JOIN s b ON b.log_date = lv.log_date - INTERVAL 1 DAY AND b.level = lv.level
+"""

@@ -239,3 +239,11 @@ WITH r AS (SELECT 'r' || lpad(CAST(h AS VARCHAR), 2, '0') AS range_name, h * 360
 SELECT range_name, level, count(*) AS n FROM uvalid JOIN r ON time_ms > lo AND time_ms < hi
 WHERE regexp_matches(message, '[0-4a-cN-R]+') GROUP BY 1, 2
 """
+ERROR_BURST_SESSIONS_SQL = """
+WITH e AS (SELECT host, event_ts FROM timed WHERE level = 'ERROR'),
+g AS (SELECT host, event_ts, CASE WHEN lag(event_ts) OVER (PARTITION BY host ORDER BY event_ts) IS NULL
+        OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY host ORDER BY event_ts)) >= 5000000
+        THEN 1 ELSE 0 END AS new FROM e),
+b AS (SELECT host, event_ts, sum(new) OVER (PARTITION BY host ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT host, min(event_ts) AS burst_start, max(event_ts) AS burst_end, count(*) AS errors FROM b GROUP BY host, burst
+"""
