@@ -35,13 +35,17 @@ def max_by_key(df: DataFrame, key: str | Sequence[str], column: str, alias: str)
 
 
 def count_lines_by_key(
-    lines: DataFrame, key: str | Sequence[str], alias: str = "n", line_id: str = "line_id"
+    lines: DataFrame, key: str | Sequence[str], alias: str = "n", line_id: str = "line_id", unique: bool = False
 ) -> DataFrame:
     """Count distinct ``line_id`` per key.
 
     Copies of a line carry the same key, so removing copies on
     ``(key, line_id)`` equals removing them on ``line_id``; this keeps the
-    de-duplicating shuffle narrow (only the key and the id move).
+    de-duplicating shuffle narrow (only the key and the id move).  With
+    ``unique`` (input known to hold one row per line, like the parsed table)
+    that shuffle is skipped and only partial counts move.
     """
     keys = _keys(key)
+    if unique:
+        return count_by_key(lines, keys, alias)
     return count_by_key(lines.select(*keys, line_id).dropDuplicates([*keys, line_id]), keys, alias)

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from logweave.functions import parsing as P
 
 MALFORMED_MODES = ("fail", "drop", "keep")
+PARSED_COLUMNS = ("time_text", "level", "message", "is_valid")
+
+
+def is_parsed(df: DataFrame) -> bool:
+    """True when ``df`` already carries the parsed columns (for example the parsed table)."""
+    return all(c in df.columns for c in PARSED_COLUMNS)
 
 
 def parse_logs(lines: DataFrame, on_malformed: str = "keep", value: str = "value") -> DataFrame:
@@ -29,23 +35,28 @@ def parse_logs(lines: DataFrame, on_malformed: str = "keep", value: str = "value
     if on_malformed not in MALFORMED_MODES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_MODES}, not {on_malformed!r}")
     v = F.col(value)
-    parsed = lines.select(
-        "*",
-        P.time_text(v).alias("time_text"),
-        P.level(v).alias("level"),
-        P.message(v).alias("message"),
-    ).withColumn(
-        "is_valid",
-        v.isNotNull() & F.col("level").isNotNull() & P.is_time_of_day("time_text"),
-    )
+    if is_parsed(lines):
+        # Already parsed (the parsed table, or the output of this function).
+        parsed = lines
+    else:
+        parsed = lines.select(
+            "*",
+            P.time_text(v).alias("time_text"),
+            P.level(v).alias("level"),
+            P.message(v).alias("message"),
+        ).withColumn(
+            "is_valid",
+            v.isNotNull() & F.col("level").isNotNull() & P.is_time_of_day("time_text"),
+        )
     if on_malformed == "drop":
         return parsed.filter("is_valid")
     if on_malformed == "fail":
         # A raise_error in a projection would be pruned when the column is
         # unused; inside the filter it always runs.
+        shown = v if value in parsed.columns else F.col("time_text")
         return parsed.filter(
             F.when(F.col("is_valid"), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("malformed log line: "), F.coalesce(v, F.lit("NULL"))))
+                F.raise_error(F.concat(F.lit("malformed log line: "), F.coalesce(shown, F.lit("NULL"))))
             )
         )
     return parsed

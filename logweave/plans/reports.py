@@ -45,12 +45,17 @@ SECOND_COUNT_SCHEMA = "bucket string, n bigint"
 
 
 def level_counts_in_range(
-    lines: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, pattern: str = DEFAULT_PATTERN
+    lines: DataFrame,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    pattern: str = DEFAULT_PATTERN,
+    unique: bool = False,
 ) -> DataFrame:
     """``(level, n)``: matching lines with ``start < time < end``, per level.
 
     Both bounds are exclusive and compare as times of day whatever the date;
     ``start >= end`` gives no rows.  Parameters are checked before any read.
+    ``unique`` marks input with one row per line (the parsed table).
     """
     lo = require_time_of_day(start, "start")
     hi = require_time_of_day(end, "end")
@@ -58,14 +63,16 @@ def level_counts_in_range(
     t = P.time_ms("time_text")
     kept = valid_lines(lines).filter((t > F.lit(lo)) & (t < F.lit(hi)))
     kept = filter_pattern(kept, pattern)
-    return count_lines_by_key(kept, "level").orderBy("level")
+    return count_lines_by_key(kept, "level", unique=unique).orderBy("level")
 
 
-def error_second_counts(lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
+def error_second_counts(
+    lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL, unique: bool = False
+) -> DataFrame:
     """``(bucket, n)``: matching lines of ``level`` per ``HH:mm:ss`` second, unordered."""
     require_pattern(lines.sparkSession, pattern)
     kept = filter_pattern(filter_level(valid_lines(lines), level), pattern)
-    return count_lines_by_key(kept.withColumn("bucket", P.second_bucket("time_text")), "bucket")
+    return count_lines_by_key(kept.withColumn("bucket", P.second_bucket("time_text")), "bucket", unique=unique)
 
 
 def error_seconds_in_time_order(
@@ -84,14 +91,16 @@ def rank_second_counts(counts: DataFrame, lexicographic: bool = False) -> DataFr
     return with_position(counts, count_order("bucket", "n", lexicographic)).orderBy("pos")
 
 
-def busiest_error_seconds(lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
+def busiest_error_seconds(
+    lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL, unique: bool = False
+) -> DataFrame:
     """``(bucket, n, pos)``: matching lines of ``level`` per second, busiest first."""
-    return rank_second_counts(error_second_counts(lines, pattern, level))
+    return rank_second_counts(error_second_counts(lines, pattern, level, unique))
 
 
-def level_counts(lines: DataFrame) -> DataFrame:
+def level_counts(lines: DataFrame, unique: bool = False) -> DataFrame:
     """``(level, n)``: well-formed lines per level, levels taken verbatim."""
-    return count_lines_by_key(valid_lines(lines), "level").orderBy("level")
+    return count_lines_by_key(valid_lines(lines), "level", unique=unique).orderBy("level")
 
 
 def longest_matching_message(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -102,14 +111,14 @@ def longest_matching_message(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -
     shuffle is needed.
     """
     require_pattern(lines.sparkSession, pattern)
-    kept = filter_pattern(valid_lines(lines), pattern).withColumn("message_length", P.code_point_length("message"))
-    return max_by_key(kept, "level", "message_length", "max_length").orderBy("level")
+    kept = filter_pattern(valid_lines(lines), pattern).withColumn("_len", P.code_point_length("message"))
+    return max_by_key(kept, "level", "_len", "max_length").orderBy("level")
 
 
 def max_message_length_by_level(lines: DataFrame) -> DataFrame:
     """``(level, max_length)`` over all well-formed lines, with no pattern."""
-    kept = valid_lines(lines).withColumn("message_length", P.code_point_length("message"))
-    return max_by_key(kept, "level", "message_length", "max_length").orderBy("level")
+    kept = valid_lines(lines).withColumn("_len", P.code_point_length("message"))
+    return max_by_key(kept, "level", "_len", "max_length").orderBy("level")
 
 
 # -- Saving ------------------------------------------------------------------
@@ -213,3 +222,37 @@ def top_error_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOP_ERROR_SECONDS_SQL = "SELECT * FROM (" + BUSIEST_ERROR_SECONDS_SQL + ") WHERE pos <= 10"
+
+
+def reports_from_parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the parsed table once, then answer all four reports from it.
+
+    Returns ``(report, key, value)``.  The reports read only the parsed
+    columns they need and skip both parsing and copy removal, because the
+    table already holds one parsed row per line.
+    """
+    from logweave.plans.lines import PARSED_TABLE_SCHEMA, parsed_table
+    from logweave.sources.versions import read_current, write_version
+
+    root = new_folder(spark, "parsed_lines")
+    write_version(parsed_table(tables.log_lines(spark, tables_dir)), root, PARSED_TABLE_SCHEMA)
+    table = read_current(spark, root, PARSED_TABLE_SCHEMA)
+
+    def tagged(name: str, df: DataFrame) -> DataFrame:
+        first, second = df.columns[:2]
+        return df.select(F.lit(name).alias("report"), F.col(first).alias("key"), F.col(second).cast("long").alias("value"))
+
+    return (
+        tagged("level_counts_in_range", level_counts_in_range(table, unique=True))
+        .unionByName(tagged("busiest_error_seconds", error_second_counts(table, unique=True)))
+        .unionByName(tagged("level_counts", level_counts(table, unique=True)))
+        .unionByName(tagged("longest_matching_message", longest_matching_message(table)))
+    )
+
+
+REPORTS_FROM_PARSED_TABLE_SQL = (
+    "SELECT 'level_counts_in_range' AS report, level AS key, n AS value FROM (" + LEVEL_COUNTS_IN_RANGE_SQL + ")"
+    " UNION ALL SELECT 'busiest_error_seconds', bucket, n FROM (" + ERROR_SECOND_COUNTS_SQL + ")"
+    " UNION ALL SELECT 'level_counts', level, n FROM (" + LEVEL_COUNTS_SQL + ")"
+    " UNION ALL SELECT 'longest_matching_message', level, max_length FROM (" + LONGEST_MATCHING_MESSAGE_SQL + ")"
+)
