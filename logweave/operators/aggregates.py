@@ -1,9 +1,9 @@
 """Grouped aggregations over de-duplicated lines.
 
 The collector re-delivers some lines; copies share every column, including
-``line_id``.  ``unique_lines`` removes them with a shuffle keyed on
-``line_id`` alone, which spreads evenly however skewed hosts, levels or
-seconds are.  The grouped aggregations that follow use partial (map-side)
+``line_id``.  ``unique_lines`` removes them with a shuffle keyed on the whole
+projected row, which holds the unique ``line_id`` and so spreads evenly
+however skewed hosts, levels or seconds are.  The grouped aggregations that follow use partial (map-side)
 aggregation, so a hot key sends one partial row per task, not its lines.
 """
 
@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 
 
 def unique_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``line_id``.  Project to the needed columns first."""
-    return df.dropDuplicates([key])
+    """One row per ``line_id``.  Project to the needed columns first.
+
+    Copies are identical in every column, so a plain ``distinct`` over the
+    projected columns removes them.  It plans as a hash aggregation with a
+    map-side combine; dropping duplicates on the key alone would keep
+    ``first()`` of every other column, whose string buffers force a
+    sort-based aggregation of all lines.
+    """
+    if key not in df.columns:
+        raise ValueError(f"unique_lines needs the {key!r} column among {df.columns}")
+    return df.distinct()
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:

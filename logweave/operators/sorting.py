@@ -1,8 +1,9 @@
 """Ordering of ``(key, count)`` results.
 
 ``sort_by_count`` orders busiest first and keeps every row.  ``with_position``
-numbers rows 1..N in a given order, so the order survives as data (for
-example when a result is re-read from files whose order is not kept).
+and ``with_global_position`` number rows 1..N in a given order, so the order
+survives as data (for example when a result is re-read from files whose order
+is not kept).
 """
 
 from __future__ import annotations
@@ -34,3 +35,36 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     result has at most 86,400 seconds and a per-level result a handful of rows.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+# monotonically_increasing_id() keeps the partition index above bit 33 and
+# the row's index within its partition below it.
+_ROW_BITS = 33
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add a 1-based position in ``order`` (a total order) to a result of any size.
+
+    The rows are sorted with a range-partitioned sort, so every task sorts one
+    slice of the order, and each row is tagged with its slice and its index in
+    the slice.  The sorted, tagged rows are checkpointed: the range bounds
+    come from a sample, so a re-run could cut the slices differently.  The
+    position is then the row's index plus the rows in all earlier slices,
+    taken from a table with one row per slice (small enough to broadcast
+    whatever the data size).
+    """
+    tagged = df.orderBy(*order).withColumn("_pos_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_pos_id"), _ROW_BITS)
+    index = F.col("_pos_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy(part.alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    return (
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + index + F.lit(1)).cast("long"))
+        .drop("_part", "_offset", "_pos_id")
+    )

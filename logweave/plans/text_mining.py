@@ -8,7 +8,7 @@ huge number of messages costs a partial aggregation rather than its square.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.clustering import connected_labels
@@ -44,11 +44,14 @@ def near_duplicate_messages(lines: DataFrame, bands: int = 6, rows: int = 4) ->
     member = msgs.select("msg_id", F.explode(band_keys(shingles("message"), bands, rows)).alias("band"))
     labels = connected_labels(member, "msg_id", "band")
     grouped = msgs.join(labels, "msg_id").withColumnRenamed("label", "group_id")
-    g = Window.partitionBy("group_id")
-    sized = grouped.withColumn("group_messages", F.count(F.lit(1)).over(g)).withColumn(
-        "group_lines", F.sum("lines").over(g)
+    # Group sizes come from a partially aggregated pass joined back, not a
+    # window, so one very large group is never gathered into one task.
+    sizes = (
+        grouped.groupBy("group_id")
+        .agg(F.count(F.lit(1)).alias("group_messages"), F.sum("lines").alias("group_lines"))
+        .filter(F.col("group_messages") >= 2)
     )
-    return sized.filter(F.col("group_messages") >= 2).select("group_id", "message", "lines", "group_messages", "group_lines")
+    return grouped.join(sizes, "group_id").select("group_id", "message", "lines", "group_messages", "group_lines")
 
 
 def near_duplicate_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

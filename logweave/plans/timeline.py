@@ -16,7 +16,7 @@ from logweave.operators.aggregates import count_lines_by_key, unique_lines
 from logweave.operators.filters import filter_level, filter_pattern
 from logweave.operators.parse import valid_lines
 from logweave.operators.sequences import gap_sessions
-from logweave.operators.sorting import with_position
+from logweave.operators.sorting import with_global_position
 from logweave.plans.reports import DEFAULT_LEVEL, DEFAULT_PATTERN
 from logweave.sources import tables
 
@@ -78,13 +78,14 @@ def late_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_seconds_by_date(lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
     """``(second_start, n, pos)``: matching error lines per real second, busiest first.
 
-    The number of ranked rows is bounded by the seconds in the covered days.
+    The ranked rows grow with the days covered, so positions are numbered
+    with a distributed sort rather than in one task.
     """
     require_pattern(lines.sparkSession, pattern)
     kept = filter_pattern(filter_level(valid_lines(lines), level), pattern)
     timed = with_event_ts(kept).withColumn("second_start", F.date_trunc("second", F.col("event_ts")))
     counts = count_lines_by_key(timed, "second_start")
-    return with_position(counts, [F.col("n").desc(), F.col("second_start").asc()])
+    return with_global_position(counts, [F.col("n").desc(), F.col("second_start").asc()])
 
 
 def error_seconds_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
