@@ -116,11 +116,12 @@ def parse_full_layout(lines: DataFrame) -> DataFrame:
         return F.regexp_extract(F.col("clean"), FULL_LAYOUT_REGEX, i)
 
     matched = (
-        lines.select("line_id", "host", clean.alias("clean"))
+        lines.select("line_id", "host", "file_path", clean.alias("clean"))
         .filter(F.col("clean").rlike(FULL_LAYOUT_REGEX))
         .select(
             "line_id",
             "host",
+            "file_path",
             group(1).alias("time_text"),
             group(2).alias("thread"),
             group(3).alias("level"),
@@ -132,7 +133,7 @@ def parse_full_layout(lines: DataFrame) -> DataFrame:
 
 
 def parse_full_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_full_layout(tables.log_lines(spark, tables_dir)).drop("host")
+    return parse_full_layout(tables.log_lines(spark, tables_dir)).drop("host", "file_path")
 
 
 # -- Malformed lines -------------------------------------------------------------

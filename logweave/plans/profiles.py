@@ -16,7 +16,8 @@ from logweave.functions.patterns import require_pattern
 from logweave.operators.aggregates import count_lines_by_key, unique_lines
 from logweave.operators.parse import valid_lines
 from logweave.plans.lines import parse_full_layout
-from logweave.plans.reports import DEFAULT_PATTERN
+from logweave.operators.filters import filter_level, filter_pattern
+from logweave.plans.reports import DEFAULT_LEVEL, DEFAULT_PATTERN
 from logweave.sources import tables
 
 
@@ -106,6 +107,26 @@ def logger_error_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logger_error_counts(tables.log_lines(spark, tables_dir))
 
 
+def logger_error_share_per_day(lines: DataFrame) -> DataFrame:
+    """``(log_date, logger, error_lines, share)``: each logger's part of a day's failures.
+
+    Counts ERROR and FATAL lines of the full layout per file-name day and
+    logger; ``share`` divides by all such lines of that day that name a
+    logger, so a logger that starts failing shows as a rising share.  The
+    division runs over the per-day, per-logger counts, never over lines.
+    """
+    full = parse_full_layout(lines).filter(F.col("logger").isNotNull() & F.col("level").isin("ERROR", "FATAL"))
+    counts = full.groupBy(P.file_date("file_path").alias("log_date"), "logger").agg(
+        F.count(F.lit(1)).alias("error_lines")
+    )
+    day = Window.partitionBy("log_date")
+    return counts.withColumn("share", F.col("error_lines") / F.sum("error_lines").over(day))
+
+
+def logger_error_share_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logger_error_share_per_day(tables.log_lines(spark, tables_dir))
+
+
 def repeated_messages(lines: DataFrame) -> DataFrame:
     """``(message, lines, hosts)`` for whole messages carried by two or more lines."""
     full = parse_full_layout(lines)
@@ -170,6 +191,39 @@ def error_spike_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_spike_seconds(tables.log_lines(spark, tables_dir))
 
 
+def error_seconds_by_host(lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """``(host, bucket, n, fleet_n, share, pos)``: the busiest error seconds of each host.
+
+    ``n`` counts a host's matching lines of ``level`` in one ``HH:mm:ss``
+    second, ``fleet_n`` all hosts' such lines in that second (the busiest
+    error seconds report's count) and ``share`` is ``n / fleet_n``: near 1
+    the burst is the host's own, small it hit the whole fleet.  ``pos``
+    ranks a host's seconds busiest first, ties by ascending second.
+
+    Both windows run over per-second counts, never over lines: a host has at
+    most 86,400 seconds and a second at most one row per host.
+    """
+    require_pattern(lines.sparkSession, pattern)
+    kept = filter_pattern(filter_level(valid_lines(lines), level), pattern).withColumn(
+        "bucket", P.second_bucket("time_text")
+    )
+    counts = count_lines_by_key(kept, ["host", "bucket"])
+    fleet = F.sum("n").over(Window.partitionBy("bucket"))
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.col("n").desc(), F.col("bucket").asc()))
+    return counts.select(
+        "host",
+        "bucket",
+        "n",
+        fleet.alias("fleet_n"),
+        (F.col("n") / fleet).alias("share"),
+        rank.cast("long").alias("pos"),
+    )
+
+
+def error_seconds_by_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return error_seconds_by_host(tables.log_lines(spark, tables_dir))
+
+
 # Reference SQL (DuckDB), over the views of ``PARSED_LINES_SQL``.
 LEVEL_COUNTS_BY_HOST_SQL = "SELECT host, level, count(*) AS n FROM uvalid GROUP BY 1, 2"
 LEVEL_HOST_ROLLUP_SQL = "SELECT host, level, count(*) AS n FROM uvalid GROUP BY ROLLUP (host, level)"
@@ -201,14 +255,25 @@ s AS (SELECT *, avg(n) OVER (PARTITION BY host) AS mu, stddev_pop(n) OVER (PARTI
 SELECT host, bucket, n, (n - mu) / sd AS z FROM s WHERE sd > 0 AND n > mu + 3 * sd
 """
 
+ERROR_SECONDS_BY_HOST_SQL = """
+WITH c AS (SELECT host, split_part(time_text, '.', 1) AS bucket, count(*) AS n FROM uvalid
+           WHERE level = 'ERROR' AND regexp_matches(message, '[0-4a-cN-R]+') GROUP BY 1, 2)
+SELECT host, bucket, n, sum(n) OVER (PARTITION BY bucket) AS fleet_n, n / sum(n) OVER (PARTITION BY bucket) AS share,
+       row_number() OVER (PARTITION BY host ORDER BY n DESC, bucket) AS pos FROM c
+"""
+
 
 def full_layout_sql() -> str:
-    """The full-layout rows as a DuckDB view named ``full_rows`` (with host)."""
+    """The full-layout rows as a DuckDB view named ``full_rows`` (with host and file path)."""
     from logweave.plans.lines import PARSE_FULL_LAYOUT_SQL
 
     body = PARSE_FULL_LAYOUT_SQL.strip().replace(
-        "SELECT line_id,\n", "SELECT line_id, host,\n", 1
-    ).replace("SELECT DISTINCT ON (line_id) line_id, regexp_replace", "SELECT DISTINCT ON (line_id) line_id, host, regexp_replace", 1)
+        "SELECT line_id,\n", "SELECT line_id, host, file_path,\n", 1
+    ).replace(
+        "SELECT DISTINCT ON (line_id) line_id, regexp_replace",
+        "SELECT DISTINCT ON (line_id) line_id, host, file_path, regexp_replace",
+        1,
+    )
     return "full_rows AS (" + body + ")"
 
 
@@ -216,6 +281,12 @@ THREAD_ACTIVITY_SQL = "SELECT thread, count(*) AS lines, count(*) FILTER (WHERE
 LOGGER_ERROR_COUNTS_SQL = (
     "SELECT logger, count(*) AS error_lines FROM full_rows WHERE logger IS NOT NULL AND level IN ('ERROR', 'FATAL') GROUP BY 1"
 )
+LOGGER_ERROR_SHARE_PER_DAY_SQL = """
+SELECT log_date, logger, error_lines, error_lines / sum(error_lines) OVER (PARTITION BY log_date) AS share FROM (
+  SELECT TRY_CAST(regexp_extract(file_path, 'app\\.([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS log_date, logger,
+         count(*) AS error_lines
+  FROM full_rows WHERE logger IS NOT NULL AND level IN ('ERROR', 'FATAL') GROUP BY 1, 2)
+"""
 REPEATED_MESSAGES_SQL = (
     "SELECT message, count(*) AS lines, count(DISTINCT host) AS hosts FROM full_rows GROUP BY 1 HAVING count(*) >= 2"
 )

@@ -10,8 +10,9 @@
 
 Each report reads raw lines (``line_id``, ``value``), skips malformed lines and
 counts a re-delivered line once.  Each compiles to one scan, a filter on the
-scan, a shuffle on ``line_id`` that removes copies and a partially aggregated
-shuffle on the report key; no row passes through Python.
+scan, a shuffle of the few projected columns (with the unique ``line_id``)
+that removes copies and a partially aggregated shuffle on the report key; no
+row passes through Python.
 
 The ``*_report`` functions at the end run a report over the collector's
 tables and save it as tab-separated text, the way the reports were always

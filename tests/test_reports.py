@@ -80,3 +80,33 @@ def test_counts_as_text_order(spark):
 
 def test_top_error_seconds_is_prefix_of_ranking(hand):
     assert rows(R.top_error_seconds(hand, k=2)) == rows(R.busiest_error_seconds(hand))[:2]
+
+
+def test_error_seconds_by_host_splits_the_fleet_count(spark):
+    from logweave.plans import profiles
+
+    a = lines_df(
+        spark,
+        [
+            "10:00:00.100 [t] ERROR app.A - x1",
+            "10:00:00.200 [t] ERROR app.A - x2",
+            "10:00:01.000 [t] ERROR app.A - x3",
+            "10:00:01.000 [t] WARN  app.A - x4",
+        ],
+        host="h1",
+        file_path="/srv/logs/h1/app.2024-05-03.0.log",
+    )
+    b = lines_df(
+        spark,
+        ["10:00:00.900 [t] ERROR app.B - y1", "10:00:02.000 [t] ERROR app.B - zz"],
+        start_id=100,
+        host="h2",
+        file_path="/srv/logs/h2/app.2024-05-03.0.log",
+    )
+    lines = a.unionByName(b).unionByName(a)  # h1's lines arrive twice
+    got = sorted(tuple(r) for r in profiles.error_seconds_by_host(lines).collect())
+    assert got == [
+        ("h1", "10:00:00", 2, 3, 2 / 3, 1),
+        ("h1", "10:00:01", 1, 1, 1.0, 2),
+        ("h2", "10:00:00", 1, 3, 1 / 3, 1),
+    ]
