@@ -36,11 +36,12 @@ def with_event_ts(valid: DataFrame) -> DataFrame:
     """
     d = valid.withColumn("log_date", P.file_date("file_path")).filter(F.col("log_date").isNotNull())
     d = d.withColumn("time_ms", P.time_ms("time_text"))
+    # Only lines of the last hour decide, so only they reach the aggregation.
     wrapped = (
-        d.groupBy("file_path")
-        .agg(F.max("time_ms").alias("_last_ms"))
-        .filter(F.col("_last_ms") >= LATE_EVENING_MS)
-        .select("file_path", F.lit(True).alias("_wraps"))
+        d.filter(F.col("time_ms") >= LATE_EVENING_MS)
+        .select("file_path")
+        .distinct()
+        .withColumn("_wraps", F.lit(True))
     )
     next_day = F.coalesce(F.col("_wraps"), F.lit(False)) & (F.col("time_ms") < EARLY_MORNING_MS)
     ms = F.col("time_ms") + F.when(next_day, F.lit(P.MS_PER_DAY)).otherwise(F.lit(0))
