@@ -58,7 +58,9 @@ def source_targets(
 
 
 def _expected_copies(weight: Column, max_repeats: float) -> Column:
-    return F.least(F.lit(float(max_repeats)), F.coalesce(F.try_divide(F.col("_target") * weight, F.col("_weighted_size")), F.lit(0.0)))
+    """Copies per document, rounded so that a source at its limit has no fraction left to draw."""
+    copies = F.round(F.try_divide(F.col("_target") * weight, F.col("_weighted_size")), 9)
+    return F.least(F.lit(float(max_repeats)), F.coalesce(copies, F.lit(0.0)))
 
 
 def _pareto_rank(fraction: Column, doc_id: Column, seed: int) -> Column:
