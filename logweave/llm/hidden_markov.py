@@ -88,7 +88,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """The bounded part of the counts that every task needs."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toArrow()
+    size = F.floor(F.log2("n") * 64)
+    least, room = 0, SENT_WORDS
+    for step in sorted(counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        room -= step["words"]
+        if room < 0:
+            least = step["size"] + 1
+            break
+    frequent = counts.filter(size >= least).toArrow()
     n, word, ending = (frequent[c].to_numpy() for c in ("n", "word", "ending"))
     rank = np.lexsort((word, -n))
     n, word, ending = n[rank], word[rank], ending[rank]

@@ -6,14 +6,15 @@ are computed and every pair of one half-key from each forms a table: with 14
 half-keys in each collection, 84 MinHash values serve 196 tables.
 
 Documents with equal shingle sets are merged first.  The members of a bucket
-are compared with one representative of each group found so far, never with
-all others, and the comparison repeats with new representatives until no link
-is found.  Every link is confirmed on the full shingle sets.
+are compared with one representative, never with all others.  Buckets that
+still hold several groups go on with another representative, until no link is
+found any more.  Similar documents share many buckets, most of them small.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +73,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             values, first = shingles(split_words(part["text"]))
-            count = np.diff(first)
+            sizes = np.diff(first)
             sums = [np.append(np.uint64(0), np.cumsum(mixed(values, seed))) for seed in (21, 22)]
             identity = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
             flat = half_keys(values, first).view(np.int64).reshape(-1)
-            offsets = np.append(0, np.cumsum(np.where(count > 0, 2 * HALF_KEYS, 0))).astype(np.int32)
+            offsets = np.append(0, np.cumsum(np.where(sizes > 0, 2 * HALF_KEYS, 0))).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(count), *map(pa.array, identity), keys], names=["doc_id", "n_shingles", "set_a", "set_b", "halves"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), *map(pa.array, identity), keys], names=["doc_id", "n_shingles", "set_a", "set_b", "halves"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,20 +158,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = buckets.filter("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
     tried = tables.saved(pairs)
     links = tables.saved(confirmed(tried, sets))
-    while True:
+    for rounds in count():
         components = connect(links)
         if not components.limit(1).count():
             components = links.select(F.col("a").alias("doc"), F.col("a").alias("component"))
         grouped = buckets.join(components, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-        # One member of each group speaks for it; later rounds choose others.
-        turn = F.xxhash64(F.lit(tried.count()), "doc")
-        speakers = grouped.groupBy("key", "component").agg(F.min_by("doc", turn).alias("speaker"))
-        mixed_keys = speakers.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-        others = speakers.join(mixed_keys, "key").withColumnRenamed("component", "other")
+        # In buckets that still hold several groups, another member is compared with all outside its group.
+        turn = F.xxhash64(F.lit(rounds), "key", "doc")
+        speakers = (
+            grouped.groupBy("key")
+            .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min_by(F.struct("doc", "component"), turn).alias("speaker"))
+            .filter("lowest <> highest")
+            .select("key", "speaker")
+        )
         candidates = (
-            grouped.join(others, "key")
-            .filter("component <> other")
-            .select(F.least("doc", "speaker").alias("a"), F.greatest("doc", "speaker").alias("b"))
+            grouped.join(speakers, "key")
+            .filter(F.col("component") != F.col("speaker.component"))
+            .select(F.least("doc", "speaker.doc").alias("a"), F.greatest("doc", "speaker.doc").alias("b"))
             .distinct()
             .join(tried, ["a", "b"], "left_anti")
         )
