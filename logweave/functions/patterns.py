@@ -63,5 +63,5 @@ def _first_line(text: str) -> str:
     for line in text.splitlines():
         line = line.strip()
         if "PatternSyntaxException" in line or "Unclosed" in line or "Dangling" in line:
-            return line[-200:]
-    return (text.strip().splitlines() or ["does not compile"])[0][-200:]
+            return line
+    return (text.strip().splitlines() or ["does not compile"])[0]

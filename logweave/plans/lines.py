@@ -103,14 +103,15 @@ def sort_second_counts_as_text(spark: SparkSession, tables_dir: str) -> DataFram
 # -- Full layout ---------------------------------------------------------------
 
 
-def parse_full_layout(lines: DataFrame) -> DataFrame:
+def parse_full_layout(lines: DataFrame, *columns: str) -> DataFrame:
     """Lines in the full layout: time, thread, level, logger and whole message.
 
     Trailing spaces and carriage returns are removed first.  Lines in other
     layouts, stack-trace lines and NULL values give no row.  One row per
-    ``line_id``.
+    ``line_id``.  Only ``line_id`` and the given ``columns`` take part in
+    removing copies; without any, all do.
     """
-    clean = F.regexp_replace(F.col("value"), r"[ \r]+$", "")
+    clean = F.rtrim(F.col("value"), F.lit(" \r"))
 
     def group(i: int):
         return F.regexp_extract(F.col("clean"), FULL_LAYOUT_REGEX, i)
@@ -129,7 +130,7 @@ def parse_full_layout(lines: DataFrame) -> DataFrame:
             group(5).alias("message"),
         )
     )
-    return unique_lines(matched)
+    return unique_lines(matched.select("line_id", *columns) if columns else matched)
 
 
 def parse_full_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:

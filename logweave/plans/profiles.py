@@ -87,7 +87,7 @@ def message_length_histogram_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def thread_activity(lines: DataFrame) -> DataFrame:
     """``(thread, lines, error_lines)`` over lines in the full layout."""
-    full = parse_full_layout(lines)
+    full = parse_full_layout(lines, "thread", "level")
     return full.groupBy("thread").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "ERROR").alias("error_lines")
     )
@@ -99,7 +99,7 @@ def thread_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logger_error_counts(lines: DataFrame) -> DataFrame:
     """``(logger, error_lines)``: ERROR and FATAL lines per logger."""
-    full = parse_full_layout(lines).filter(F.col("logger").isNotNull() & F.col("level").isin("ERROR", "FATAL"))
+    full = parse_full_layout(lines, "logger", "level").filter(F.col("logger").isNotNull() & F.col("level").isin("ERROR", "FATAL"))
     return full.groupBy("logger").agg(F.count(F.lit(1)).alias("error_lines"))
 
 
@@ -115,7 +115,7 @@ def logger_error_share_per_day(lines: DataFrame) -> DataFrame:
     logger, so a logger that starts failing shows as a rising share.  The
     division runs over the per-day, per-logger counts, never over lines.
     """
-    full = parse_full_layout(lines).filter(F.col("logger").isNotNull() & F.col("level").isin("ERROR", "FATAL"))
+    full = parse_full_layout(lines, "file_path", "logger", "level").filter(F.col("logger").isNotNull() & F.col("level").isin("ERROR", "FATAL"))
     counts = full.groupBy(P.file_date("file_path").alias("log_date"), "logger").agg(
         F.count(F.lit(1)).alias("error_lines")
     )
@@ -129,7 +129,7 @@ def logger_error_share_per_day_job(spark: SparkSession, tables_dir: str) -> Data
 
 def repeated_messages(lines: DataFrame) -> DataFrame:
     """``(message, lines, hosts)`` for whole messages carried by two or more lines."""
-    full = parse_full_layout(lines)
+    full = parse_full_layout(lines, "message", "host")
     counts = full.groupBy("message").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("host").alias("hosts"))
     return counts.filter(F.col("lines") >= 2)
 

@@ -21,7 +21,7 @@ WILDCARD = "<*>"
 
 def message_counts(lines: DataFrame, multi_word_only: bool = False) -> DataFrame:
     """``(message, lines)``: whole messages of full-layout lines, each line once."""
-    full = parse_full_layout(lines)
+    full = parse_full_layout(lines, "message")
     if multi_word_only:
         full = full.filter(F.col("message").contains(" "))
     return full.groupBy("message").agg(F.count(F.lit(1)).alias("lines"))

@@ -7,7 +7,7 @@ file that runs past midnight keeps its date while its times wrap to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import parsing as P
@@ -26,9 +26,11 @@ LATE_EVENING_MS = 23 * 3_600_000
 EARLY_MORNING_MS = 3_600_000
 
 
-def with_event_ts(valid: DataFrame) -> DataFrame:
+def with_event_ts(valid: DataFrame, all_valid: DataFrame | None = None) -> DataFrame:
     """Add ``log_date``, ``time_ms`` and ``event_ts`` to parsed well-formed lines.
 
+    Any well-formed line of a file can show that it ran past midnight.  If
+    ``valid`` is only a selection of lines, pass all of them as ``all_valid``.
     Lines whose file name holds no date are dropped.  The per-file check for a
     wrap past midnight is one partially aggregated pass (one row per file) and
     a join on ``file_path``; adaptive execution broadcasts the small side or
@@ -38,7 +40,8 @@ def with_event_ts(valid: DataFrame) -> DataFrame:
     d = d.withColumn("time_ms", P.time_ms("time_text"))
     # Only lines of the last hour decide, so only they reach the aggregation.
     wrapped = (
-        d.filter(F.col("time_ms") >= LATE_EVENING_MS)
+        (valid if all_valid is None else all_valid)
+        .filter(P.time_ms("time_text") >= LATE_EVENING_MS)
         .select("file_path")
         .distinct()
         .withColumn("_wraps", F.lit(True))
@@ -76,6 +79,27 @@ def late_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_line_report(tables.log_lines(spark, tables_dir))
 
 
+def ingest_delay_quantiles(lines: DataFrame) -> DataFrame:
+    """``(host, log_date, lines, p50_ms, p99_ms)``: exact delays between writing and collecting.
+
+    Equal delays are counted first, so a window sees one row per distinct
+    delay of a host and day, not one per line.
+    """
+    timed = with_event_ts(valid_lines(lines)).select("line_id", "host", "event_ts", "ingested_at")
+    delays = timed.select(
+        "line_id", "host", P.utc_date("event_ts").alias("log_date"), F.floor(delay_micros() / F.lit(1000)).alias("delay_ms")
+    )
+    counts = count_lines_by_key(delays, ["host", "log_date", "delay_ms"])
+    day = Window.partitionBy("host", "log_date")
+    placed = counts.withColumn("upto", F.sum("n").over(day.orderBy("delay_ms"))).withColumn("lines", F.sum("n").over(day))
+    at = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("lines") * percent, F.col("delay_ms"))).cast("long")
+    return placed.groupBy("host", "log_date").agg(F.max("lines").alias("lines"), at(50).alias("p50_ms"), at(99).alias("p99_ms"))
+
+
+def ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_delay_quantiles(tables.log_lines(spark, tables_dir))
+
+
 def error_seconds_by_date(lines: DataFrame, pattern: str = DEFAULT_PATTERN, level: str = DEFAULT_LEVEL) -> DataFrame:
     """``(second_start, n, pos)``: matching error lines per real second, busiest first.
 
@@ -83,8 +107,9 @@ def error_seconds_by_date(lines: DataFrame, pattern: str = DEFAULT_PATTERN, leve
     with a distributed sort rather than in one task.
     """
     require_pattern(lines.sparkSession, pattern)
-    kept = filter_pattern(filter_level(valid_lines(lines), level), pattern)
-    timed = with_event_ts(kept).withColumn("second_start", F.date_trunc("second", F.col("event_ts")))
+    valid = valid_lines(lines)
+    kept = filter_pattern(filter_level(valid, level), pattern)
+    timed = with_event_ts(kept, valid).withColumn("second_start", F.date_trunc("second", F.col("event_ts")))
     counts = count_lines_by_key(timed, "second_start")
     return with_global_position(counts, [F.col("n").desc(), F.col("second_start").asc()])
 
@@ -113,7 +138,8 @@ def lines_per_second_quantiles_job(spark: SparkSession, tables_dir: str) -> Data
 
 def error_burst_sessions(lines: DataFrame, gap_seconds: int = 5, level: str = "ERROR") -> DataFrame:
     """``(host, burst_start, burst_end, errors)``: runs of errors with < gap between."""
-    errors = unique_lines(with_event_ts(filter_level(valid_lines(lines), level)).select("line_id", "host", "event_ts"))
+    valid = valid_lines(lines)
+    errors = unique_lines(with_event_ts(filter_level(valid, level), valid).select("line_id", "host", "event_ts"))
     bursts = gap_sessions(errors, ["host"], "event_ts", gap_seconds)
     return bursts.select(
         "host",

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import lines_df
+from log_samples import lines_df
 
 from logweave.plans import files as FL
 from logweave.plans import timeline as TL
@@ -88,3 +88,16 @@ def test_sliding_windows_sum_ten_seconds(spark):
         for w in range(max(s - 9, 0), s + 1):
             want[f"00:00:{w:02d}"] = want.get(f"00:00:{w:02d}", 0) + 1
     assert got == want
+
+
+def test_any_line_shows_that_a_file_ran_past_midnight(spark):
+    lines = lines_df(spark, ["23:59:59.000 [t] INFO  L - a", "00:00:01.000 [t] ERROR L - abc012"])
+    assert [str(r.burst_start) for r in TL.error_burst_sessions(lines).collect()] == ["2024-05-04 00:00:01"]
+    assert [str(r.second_start) for r in TL.error_seconds_by_date(lines, "a").collect()] == ["2024-05-04 00:00:01"]
+
+
+def test_ingest_delay_quantiles_are_delays_that_occur(spark):
+    # Ten lines a second apart, all collected at 23:00:00: delays of 3591 to 3600 seconds.
+    lines = lines_df(spark, [f"22:00:0{i}.000 [t] INFO  L - a" for i in range(10)])
+    row = TL.ingest_delay_quantiles(lines.union(lines)).first()
+    assert (row.lines, row.p50_ms, row.p99_ms) == (10, 3_595_000, 3_600_000)

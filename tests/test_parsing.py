@@ -1,4 +1,4 @@
-from conftest import lines_df
+from log_samples import lines_df
 from pyspark.sql import functions as F
 
 from logweave.functions import parsing as P

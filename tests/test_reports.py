@@ -1,5 +1,5 @@
 import pytest
-from conftest import lines_df
+from log_samples import lines_df
 
 from logweave.plans import reports as R
 

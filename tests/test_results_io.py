@@ -28,6 +28,7 @@ def test_round_trip_with_awkward_keys(spark, scratch):
     out = os.path.join(scratch, "r")
     # Made-up keys holding a tab, a quote, a backslash, a comma and nothing.
     rows = [("a\tb", 1), ('q"uote', 2), ("back\\slash", 3), ("x,y", 4), ("", 5), ("plain", 6)]
+    rows += [("WARN\r", 7), (" edge ", 8), ("two\nlines", 9), ("WARN", 10)]
     S.write_results(spark.createDataFrame(rows, "key string, n bigint"), out)
     back = S.read_results(spark, out, "key string, n bigint").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)

@@ -1,5 +1,5 @@
 import pytest
-from conftest import lines_df
+from log_samples import lines_df
 
 from logweave.plans import reports as R
 from logweave.plans import settings as ST
@@ -71,3 +71,37 @@ def test_run_report_by_number_rejects_unknown(spark, scratch):
         ST.run_report(spark, 5, scratch + "/in", scratch + "/out")
     with pytest.raises(ValueError):
         ST.run_report(spark, 2, scratch + "/in", scratch + "/out", None)
+
+
+def test_slices_of_any_size_give_the_same_rows(spark, settings_df, scratch):
+    lines = lines_df(spark, LOG)
+    for run in (
+        lambda size, out: ST.run_reports_from_settings(spark, lines, settings_df, out, size),
+        lambda size, out: ST.pattern_hit_counts(spark, lines, settings_df, size),
+        lambda size, out: ST.validate_report_settings(spark, settings_df, size),
+    ):
+        whole = sorted(map(str, run(100, f"{scratch}/{id(run)}-whole").collect()))
+        assert whole == sorted(map(str, run(2, f"{scratch}/{id(run)}-slices").collect()))
+
+
+def test_every_accepted_run_has_a_folder(spark, scratch):
+    import os
+
+    # Made-up setting whose pattern no line holds.
+    columns = "setting_name string, report string, start_time string, end_time string, string_pattern string, level string"
+    settings = spark.createDataFrame([("nothing", "longest_matching_message", None, None, "Q{9}", None), ("all", "level_counts", None, None, None, None)], columns)
+    rows = ST.run_reports_from_settings(spark, lines_df(spark, LOG), settings, scratch + "/r").collect()
+    assert {r.setting_name for r in rows} == {"all"}
+    assert sorted(f for f in os.listdir(scratch + "/r/results") if "=" in f) == ["setting_name=all", "setting_name=nothing"]
+
+
+def test_numbered_reports_on_a_folder_of_text_logs(spark, scratch):
+    import os
+
+    os.makedirs(scratch + "/logs/sub")
+    with open(scratch + "/logs/sub/a.log", "w") as file:
+        file.write("\n".join([*LOG, "not a log line"]) + "\n")
+    got = {(r.report, r.key, r.value) for r in ST.reports_from_text_logs(spark, scratch + "/logs", scratch + "/out").collect()}
+    assert {(3, "ERROR", 2), (3, "INFO", 1), (3, "WARN", 1)} <= got
+    with pytest.raises(Exception):
+        ST.reports_from_text_logs(spark, scratch + "/logs", scratch + "/out")
