@@ -50,6 +50,21 @@ def with_previous(
     )
 
 
+def with_place(df: DataFrame, group: Sequence[str], order: str, tie: str, out: str, chunk_size: int) -> DataFrame:
+    """Add ``out``: each row's place within ``group``, counted from 1, by ``order`` and then ``tie``."""
+    group = list(group)
+    d = df.withColumn("_place_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
+    before = Window.partitionBy(*group).orderBy("_place_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        d.groupBy(*group, "_place_chunk")
+        .agg(F.count(F.lit(1)).alias("_place_rows"))
+        .select(*group, "_place_chunk", F.coalesce(F.sum("_place_rows").over(before), F.lit(0)).alias("_place_before"))
+    )
+    inside = F.row_number().over(Window.partitionBy(*group, "_place_chunk").orderBy(order, tie))
+    numbered = d.withColumn("_place_inside", inside).join(earlier, [*group, "_place_chunk"])
+    return numbered.withColumn(out, F.col("_place_before") + F.col("_place_inside")).drop("_place_chunk", "_place_inside", "_place_before")
+
+
 def gap_sessions(
     df: DataFrame,
     group: Sequence[str],

@@ -117,12 +117,13 @@ def parse_full_layout(lines: DataFrame, *columns: str) -> DataFrame:
         return F.regexp_extract(F.col("clean"), FULL_LAYOUT_REGEX, i)
 
     matched = (
-        lines.select("line_id", "host", "file_path", clean.alias("clean"))
+        lines.select("line_id", "host", "file_path", "line_no", clean.alias("clean"))
         .filter(F.col("clean").rlike(FULL_LAYOUT_REGEX))
         .select(
             "line_id",
             "host",
             "file_path",
+            "line_no",
             group(1).alias("time_text"),
             group(2).alias("thread"),
             group(3).alias("level"),
@@ -134,7 +135,7 @@ def parse_full_layout(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def parse_full_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_full_layout(tables.log_lines(spark, tables_dir)).drop("host", "file_path")
+    return parse_full_layout(tables.log_lines(spark, tables_dir)).drop("host", "file_path", "line_no")
 
 
 # -- Malformed lines -------------------------------------------------------------

@@ -32,8 +32,8 @@ def level_counts_by_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_host_rollup(lines: DataFrame) -> DataFrame:
     """Per host and level, plus per-host subtotals (level NULL) and a grand total."""
-    d = unique_lines(valid_lines(lines).select("line_id", "host", "level"))
-    return d.rollup("host", "level").agg(F.count(F.lit(1)).alias("n"))
+    # Counts per host and level are added up, so no line is tripled.
+    return level_counts_by_host(lines).rollup("host", "level").agg(F.sum("n").alias("n"))
 
 
 def level_host_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,8 @@ def longest_match_message_length(lines: DataFrame, pattern: str = DEFAULT_PATTER
     Per line: the longest occurrence and the message length.  Per level, the
     greatest ``(longest occurrence, message length)`` pair in that order gives
     the longest occurrence and the longest message holding one that long.
-    Maxima ignore copies, so no de-duplication is needed.
+    Both lengths fit into one long, so the maximum needs no sorting.  Maxima
+    ignore copies, so no de-duplication is needed.
     """
     require_pattern(lines.sparkSession, pattern)
     found = F.regexp_extract_all(F.col("message"), F.lit(pattern), F.lit(0))
@@ -165,8 +166,9 @@ def longest_match_message_length(lines: DataFrame, pattern: str = DEFAULT_PATTER
         F.array_max(F.transform(found, lambda m: F.length(m))).cast("long").alias("_lm"),
         P.code_point_length("message").alias("_len"),
     ).filter("_lm IS NOT NULL")
-    best = d.groupBy("level").agg(F.max(F.struct("_lm", "_len")).alias("_b"))
-    return best.select("level", F.col("_b._lm").alias("longest_match"), F.col("_b._len").alias("message_length"))
+    both = F.shiftleft("_lm", 32) + F.col("_len")
+    best = d.groupBy("level").agg(F.max(both).alias("_b"))
+    return best.select("level", F.shiftright("_b", 32).alias("longest_match"), (F.col("_b") % (1 << 32)).alias("message_length"))
 
 
 def longest_match_message_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:

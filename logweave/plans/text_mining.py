@@ -8,7 +8,7 @@ huge number of messages costs a partial aggregation rather than its square.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.clustering import connected_labels
@@ -30,28 +30,54 @@ def message_counts(lines: DataFrame, multi_word_only: bool = False) -> DataFrame
 # -- Near duplicates ----------------------------------------------------------------------------
 
 
-def near_duplicate_messages(lines: DataFrame, bands: int = 6, rows: int = 4) -> DataFrame:
+def similar_sets(sets: DataFrame, bands: int, rows: int, similarity: float) -> DataFrame:
+    """``(set_id, near)``: word sets that share a band and are at least ``similarity`` alike.
+
+    The members of a band are compared with its lowest one only.  Those that
+    differ from it go on to the next round, with the lowest of them.
+    """
+    waiting = sets.select("set_id", "words", F.explode(band_keys(F.col("words"), bands, rows)).alias("band")).checkpoint(eager=True)
+    links = None
+    while True:
+        lowest = waiting.groupBy("band").agg(F.min("set_id").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "near")
+        heads = lowest.join(sets.select(F.col("set_id").alias("near"), F.col("words").alias("near_words")), "near")
+        alike = F.size(F.array_intersect("words", "near_words")) >= F.lit(similarity) * F.size(F.array_union("words", "near_words"))
+        compared = waiting.join(heads, "band").filter("set_id <> near").withColumn("alike", alike).drop("near_words").checkpoint(eager=True)
+        found = compared.filter("alike").select("set_id", "near")
+        links = found if links is None else links.unionByName(found)
+        waiting = compared.filter("not alike").select("set_id", "words", "band")
+        if waiting.limit(1).count() == 0:
+            return links.distinct()
+
+
+def near_duplicate_messages(lines: DataFrame, bands: int = 6, rows: int = 4, similarity: float = 0.64) -> DataFrame:
     """Groups of multi-word messages that are nearly the same text.
 
-    Messages sharing an LSH band are linked, and groups are the connected
-    components of those links (smallest message id as the label).  With the
-    default 6 bands of 4 rows a pair of Jaccard similarity 0.64 is linked with
-    probability one half, 0.8 almost surely.  Returns ``(group_id, message,
-    lines, group_messages, group_lines)`` for groups of two or more messages.
+    Messages with the same words, numbers aside, are one word set.  Sets that
+    share an LSH band are linked if they are at least ``similarity`` alike,
+    and groups are the connected components of those links.  With the default
+    6 bands of 4 rows a pair of Jaccard similarity 0.64 meets with probability
+    two thirds, 0.8 almost surely.  Returns ``(group_id, message, lines,
+    group_messages, group_lines)`` for groups of two or more messages.
     """
-    msgs = message_counts(lines, multi_word_only=True).withColumn("msg_id", F.xxhash64("message"))
-    msgs = msgs.checkpoint(eager=True)
-    member = msgs.select("msg_id", F.explode(band_keys(shingles("message"), bands, rows)).alias("band"))
-    labels = connected_labels(member, "msg_id", "band")
-    grouped = msgs.join(labels, "msg_id").withColumnRenamed("label", "group_id")
-    # Group sizes come from a partially aggregated pass joined back, not a
-    # window, so one very large group is never gathered into one task.
+    msgs = message_counts(lines, multi_word_only=True).withColumn("words", F.array_sort(shingles("message")))
+    msgs = msgs.withColumn("set_id", F.xxhash64("words")).checkpoint(eager=True)
+    sets = msgs.select("set_id", "words").distinct().checkpoint(eager=True)
+    links = similar_sets(sets, bands, rows, similarity)
+    # Each link is a bucket of its two ends, named after the lower one.
+    ends = links.select("set_id", "near").unionByName(links.select(F.col("near").alias("set_id"), "near"))
+    labels = connected_labels(ends, "set_id", "near")
+    group_of = sets.select("set_id").join(labels, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("group_id"))
+    # A template holds many messages, so sizes are summed per set first.
+    per_set = msgs.groupBy("set_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("lines").alias("lines"))
     sizes = (
-        grouped.groupBy("group_id")
-        .agg(F.count(F.lit(1)).alias("group_messages"), F.sum("lines").alias("group_lines"))
+        per_set.join(group_of, "set_id")
+        .groupBy("group_id")
+        .agg(F.sum("messages").alias("group_messages"), F.sum("lines").alias("group_lines"))
         .filter(F.col("group_messages") >= 2)
     )
-    return grouped.join(sizes, "group_id").select("group_id", "message", "lines", "group_messages", "group_lines")
+    answers = group_of.join(sizes, "group_id")
+    return msgs.join(answers, "set_id").select("group_id", "message", "lines", "group_messages", "group_lines")
 
 
 def near_duplicate_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,59 +102,60 @@ def generalise_once(templates: DataFrame) -> DataFrame:
     candidate with the most templates behind it (then the lowest position).
     Input and output: ``(tokens, template)``.
     """
-    exploded = templates.select("template", F.posexplode("template").alias("_pos", "_word")).filter(
-        F.col("_word") != WILDCARD
-    )
     n = F.size("template")
-    sep = "\u0001"
-    # The candidate "template with word _pos replaced" is named by a hash of
-    # its length, position and the words before and after it, so it is never
-    # built as an array.
-    key = F.xxhash64(
-        n,
-        F.col("_pos"),
-        F.concat_ws(sep, F.slice("template", F.lit(1), F.col("_pos"))),
-        F.concat_ws(sep, F.slice("template", F.col("_pos") + 2, F.greatest(n - F.col("_pos") - 1, F.lit(0)))),
-    )
-    cand = exploded.select("template", "_pos", key.alias("_cand")).distinct()
+    text = lambda part: F.concat_ws("\u0001", part)
+
+    def candidate(word: Column, i: Column) -> Column:
+        # Named by a hash of its length, position and the words around it, so
+        # only ids and hashes are shuffled, never a copy of the template.
+        rest = F.slice("template", i + 2, F.greatest(n - i - 1, F.lit(0)))
+        return F.when(word != WILDCARD, F.xxhash64(n, i, text(F.slice("template", F.lit(1), i)), text(rest)))
+
+    named = templates.select("template").distinct().select(F.xxhash64("template").alias("_id"), F.transform("template", candidate).alias("_all"))
+    cand = named.select("_id", F.posexplode("_all").alias("_pos", "_cand")).filter("_cand is not null")
     support = cand.groupBy("_cand").agg(F.count(F.lit(1)).alias("_support"))
     ranked = cand.join(support.filter("_support >= 2"), "_cand")
-    best = ranked.groupBy("template").agg(F.max_by("_pos", F.struct(F.col("_support"), -F.col("_pos"))).alias("_best"))
+    best = ranked.groupBy("_id").agg(F.max_by("_pos", F.struct(F.col("_support"), -F.col("_pos"))).alias("_best"))
     widened = F.transform("template", lambda w, i: F.when(i == F.col("_best"), F.lit(WILDCARD)).otherwise(w))
-    return templates.join(best, "template", "left").select(
+    return templates.withColumn("_id", F.xxhash64("template")).join(best, "_id", "left").select(
         "tokens", F.when(F.col("_best").isNull(), F.col("template")).otherwise(widened).alias("template")
     )
 
 
-def mine_templates(messages: DataFrame) -> DataFrame:
-    """``(message, lines, template)``: each distinct message with its learned template.
+def learn_templates(shapes: DataFrame) -> DataFrame:
+    """``(tokens, template)``: the learned template of each distinct ``tokens``.
 
-    Round zero masks words holding digits; then rounds of
-    :func:`generalise_once` run on the distinct templates (not on lines)
-    until no template changes.  Every change adds a wildcard, so the rounds
-    end after at most as many rounds as the longest template has words.
+    Rounds of :func:`generalise_once` run until no template changes.  Every
+    change adds a wildcard, so there are at most as many rounds as the longest
+    template has words.
     """
-    base = messages.withColumn("tokens", _masked_tokens("message")).checkpoint(eager=True)
-    current = base.select("tokens").distinct().withColumn("template", F.col("tokens")).checkpoint(eager=True)
+    current = shapes.select("tokens").withColumn("template", F.col("tokens")).checkpoint(eager=True)
     while True:
         nxt = generalise_once(current).checkpoint(eager=True)
         changed = nxt.join(current.withColumnRenamed("template", "_old"), "tokens").filter(
             F.col("template") != F.col("_old")
         )
         if changed.limit(1).count() == 0:
-            break
+            return current
         current = nxt
-    mapped = base.join(current, "tokens")
-    return mapped.select("message", "lines", F.concat_ws(" ", "template").alias("template"))
 
 
 def message_template_mining(lines: DataFrame) -> DataFrame:
-    """``(template, lines, messages, example)``: lines per learned template."""
-    mined = mine_templates(message_counts(lines))
-    return mined.groupBy("template").agg(
-        F.sum("lines").cast("long").alias("lines"),
-        F.count(F.lit(1)).alias("messages"),
-        F.min("message").alias("example"),
+    """``(template, lines, messages, example)``: lines per learned template.
+
+    Messages that differ only in words with digits are added up first, so
+    the many one-word ids and numbers are a single row from then on.
+    """
+    shapes = (
+        message_counts(lines)
+        .groupBy(_masked_tokens("message").alias("tokens"))
+        .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("messages"), F.min("message").alias("example"))
+        .checkpoint(eager=True)
+    )
+    return (
+        shapes.join(learn_templates(shapes), "tokens")
+        .groupBy(F.concat_ws(" ", "template").alias("template"))
+        .agg(F.sum("lines").alias("lines"), F.sum("messages").alias("messages"), F.min("example").alias("example"))
     )
 
 

@@ -1,11 +1,12 @@
 import math
 
 import pytest
+from log_samples import lines_df
 from pyspark.sql import functions as F
 
 from logweave.operators.aggregates import unique_lines
 from logweave.operators.parse import valid_lines
-from logweave.plans import models, sketches
+from logweave.plans import models, sketches, timeline
 from logweave.plans import text_mining as TM
 from logweave.sources import tables
 
@@ -104,3 +105,43 @@ def test_near_duplicates_group_one_template(lines01):
     ]
     assert len(sessions) > 10
     assert len({by_message[m] for m in sessions}) == 1
+
+
+def test_near_duplicates_are_similar(spark):
+    layout = "12:00:00.000 [main] INFO  web - {}"
+    texts = ["parsed 0 headers", "parsed 7 headers", "request 999162 served in 4387 ms", "request 1 served in 2 ms", "nothing like it"]
+    texts += ["the disk sda of the old main server room is nearly full now", "the disk sdb of the old main server room is nearly full now"]
+    groups = {r.message: r for r in TM.near_duplicate_messages(lines_df(spark, [layout.format(t) for t in texts])).collect()}
+    assert len(groups) == 6 and all(r.group_messages == r.group_lines == 2 for r in groups.values())
+    assert groups[texts[0]].group_id == groups[texts[1]].group_id != groups[texts[2]].group_id == groups[texts[3]].group_id
+
+
+def test_templates_of_small_table(spark):
+    layout = "12:00:00.000 [main] INFO  web - {}"
+    texts = ["user ann opened door", "user bob opened door", "id77", "id78", "alone"]
+    got = {tuple(r) for r in TM.message_template_mining(lines_df(spark, [layout.format(t) for t in texts])).collect()}
+    assert ("user <*> opened door", 2, 2, "user ann opened door") in got
+    assert sum(r[1] for r in got) == 5
+
+
+def test_distinct_error_seconds_within_five_percent(lines01):
+    errors = exact_lines(lines01).filter("level = 'ERROR'").withColumn("second", F.substring_index("time_text", ".", 1))
+    exact = {r.host: r.n for r in errors.groupBy("host").agg(F.countDistinct("second").alias("n")).collect()}
+    got = {r.host: r.approx_seconds for r in sketches.approx_distinct_error_seconds(lines01).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[h] - n) <= 0.05 * n for h, n in exact.items())
+
+
+def test_lines_per_second_quantiles_rank_error(lines01):
+    seconds = timeline.event_timestamps(lines01).join(exact_lines(lines01).select("line_id", "host"), "line_id")
+    counts = {}
+    for r in seconds.groupBy("host", F.date_trunc("second", "event_ts")).count().collect():
+        counts.setdefault(r.host, []).append(r["count"])
+    got = timeline.lines_per_second_quantiles(lines01).collect()
+    assert {r.host for r in got} == counts.keys()
+    for r in got:
+        values = counts[r.host]
+        for q, v in [(0.5, r.p50), (0.99, r.p99)]:
+            assert v in values
+            assert sum(x < v for x in values) <= (q + 0.01) * len(values)
+            assert sum(x <= v for x in values) >= (q - 0.01) * len(values)
