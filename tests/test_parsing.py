@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from logweave.functions import parsing as P
 from logweave.functions.patterns import parse_time_of_day
 from logweave.operators.parse import parse_logs
+from logweave.plans.daily import unify_log_layouts
 
 # Single parsing cases: (line, level, message, is_valid).
 CASES = [
@@ -61,3 +62,20 @@ def test_file_date_and_utc_helpers(spark):
     assert got == ["2024-05-03", "2024-05-03", None]
     ts = df.select(P.utc_timestamp(F.lit("2024-05-03").cast("date"), F.lit(3_600_000)).alias("ts")).first()["ts"]
     assert ts.strftime("%Y-%m-%d %H:%M:%S") == "2024-05-03 01:00:00"
+
+
+def test_dated_layout_is_unified(spark):
+    # Made-up lines of the dated layout, some with a date, time or separator that does not fit.
+    values = [
+        "2024-05-03 10:11:12,013 WARN [pool [1] a] web: took 5 ms ",
+        "2024-05-03 10:11:12,013 CRITICAL [t] web: ",
+        "2024-02-30 10:11:12,013 WARN [t] web: no such day",
+        "2024-05-03 24:11:12,013 WARN [t] web: no such hour",
+        "10:11:12.013 [t] WARN  web - as it is",
+        None,
+    ]
+    got = {r.line_id: r for r in unify_log_layouts(lines_df(spark, values)).collect()}
+    assert got[1].value == "10:11:12.013 [pool [1] a] WARN  web - took 5 ms "
+    assert got[2].value == "10:11:12.013 [t] CRITICAL web - "
+    assert [got[i].value for i in range(3, 7)] == values[2:]
+    assert [got[i].converted for i in range(1, 7)] == [True, True, False, False, False, False]
