@@ -6,9 +6,12 @@ are computed and every pair of one half-key from each forms a table: with 14
 half-keys in each collection, 84 MinHash values serve 196 tables.
 
 Documents with equal shingle sets are merged first.  The members of a bucket
-are compared with one representative, never with all others.  Buckets that
-still hold several groups go on with another representative, until no link is
-found any more.  Similar documents share many buckets, most of them small.  Every link is confirmed on the full shingle sets.
+are compared with one representative, then with another while that finds
+links, which joins large groups of copies at little cost.  In buckets that
+still hold several groups, every pair from different groups is compared then,
+so no link between members of a bucket is missed.  A bitmap per document rules
+out most of these pairs without error.  Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -31,7 +34,12 @@ HALF_KEYS = 14
 VALUES_PER_HALF = 3
 #: Document ids up to which a list of them is sent to every executor (8 bytes each).
 BROADCAST_IDS = 500_000
+#: Words of 64 bits in a document's bitmap.
+BITMAP_WORDS = 16
+#: Members of a bucket that one task compares with the others at a time.
+BLOCK_MEMBERS = 1000
 _SHINGLE_BITS = 48
+_BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +77,18 @@ def half_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_bitmaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each row, whether an odd number of its shingles falls on each bit.
+
+    Common shingles cancel out between two rows, so their bitmaps differ in at
+    most as many bits as there are shingles in only one of them.
+    """
+    rows, bits = len(first) - 1, 64 * BITMAP_WORDS
+    at = np.repeat(np.arange(rows), np.diff(first)) * bits + (mixed(values, 31) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(at, minlength=rows * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(rows, BITMAP_WORDS)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -87,7 +107,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in slices(batch, "text"):
             values, first = shingles(split_words(part["text"]))
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], sets], names=["doc_id", "shingles"])
+            bitmaps = [pa.array(column) for column in parity_bitmaps(values, first).T]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], sets, *bitmaps], names=["doc_id", "shingles", *_BITMAP])
 
 
 def table_entries(sketches: DataFrame) -> DataFrame:
@@ -132,6 +153,34 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.filter(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("both") - F.col("common"))).select("a", "b")
 
 
+def pairs_between_groups(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` that share a bucket, are in different groups and may be similar.
+
+    ``grouped`` holds ``key, doc, component``.  Every such pair has a member
+    outside the bucket's largest group, so that group is never compared with
+    itself.  Left out are only pairs whose bitmaps differ in more bits than
+    the shingle sets of similar documents can differ in shingles.
+    """
+    sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed_buckets = (
+        sizes.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+        .filter("groups > 1")
+        .select("key", "largest", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    )
+    bitmaps = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), *_BITMAP)
+    members = tables.saved(grouped.join(mixed_buckets, "key").join(bitmaps, "doc"))
+    one = members.filter("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("one")
+    two = members.withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")).alias("two")
+    differing = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in _BITMAP), F.lit(0))
+    # Sets of together n shingles are similar enough if at most this share of n is in only one of them.
+    may_be_similar = (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col("one.size") + F.col("two.size"))
+    once = (F.col("two.component") == F.col("two.largest")) | (F.col("one.doc") < F.col("two.doc"))
+    meet = (F.col("one.key") == F.col("two.key")) & (F.col("one.block") == F.col("two.block"))
+    pairs = one.join(two, meet & (F.col("one.component") != F.col("two.component")) & once & may_be_similar)
+    return pairs.select(F.least("one.doc", "two.doc").alias("a"), F.greatest("one.doc", "two.doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per row of ``docs``.
 
@@ -153,16 +202,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = tables.saved(buckets.select("doc").distinct())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = tables.saved(
-        tables.keep_ids(texts, wanted).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+        tables.keep_ids(texts, wanted).mapInArrow(_shingle_sets, ", ".join(["doc_id long, shingles array<long>", *(f"{c} long" for c in _BITMAP)])).dropDuplicates(["doc_id"])
     )
     pairs = buckets.filter("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
     tried = tables.saved(pairs)
     links = tables.saved(confirmed(tried, sets))
     for rounds in count():
-        components = connect(links)
-        if not components.limit(1).count():
-            components = links.select(F.col("a").alias("doc"), F.col("a").alias("component"))
-        grouped = buckets.join(components, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+        grouped = buckets.join(connect(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
         # In buckets that still hold several groups, another member is compared with all outside its group.
         turn = F.xxhash64(F.lit(rounds), "key", "doc")
         speakers = (
@@ -180,9 +226,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         new = tables.saved(candidates)
         found = tables.saved(confirmed(new, sets))
+        tried = tables.saved(tried.union(new))
         if not found.limit(1).count():
             break
-        tried, links = tables.saved(tried.union(new)), tables.saved(links.union(found))
+        links = tables.saved(links.union(found))
+    left = tables.saved(pairs_between_groups(grouped, sets).join(tried, ["a", "b"], "left_anti"))
+    components = connect(tables.saved(links.union(confirmed(left, sets))))
     answers = distinct.join(components, distinct["doc_id"] == components["doc"], "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -91,6 +91,24 @@ def test_near_duplicates(docs, empty, texts):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    """Any two texts are 70% alike, and each of the last ten is 76% alike to one other."""
+    passage = sentence(1, 240)
+    made = [f"{passage} {sentence(i, 50)}" for i in range(2, 502)]
+    made += [f"{passage} {sentence(i, 12)} {sentence(i + 1000, 38)}" for i in range(2, 502, 50)]
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == {i: i if i < 500 else (i - 500) * 50 for i in range(510)}
+
+
+def test_bitmaps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 1 << 48, 900, np.uint64)
+    for shared, own in ((800, 10), (500, 200), (0, 3), (0, 0)):
+        one, two = pool[: shared + own], np.append(pool[:shared], pool[len(pool) - own :])
+        maps = near_dedup.parity_bitmaps(np.append(one, two), np.array([0, len(one), len(one) + len(two)]))
+        assert np.unpackbits((maps[0] ^ maps[1]).view(np.uint8)).sum() <= len(np.setxor1d(one, two))
+
+
 def test_language_model_is_exact(spark, docs, empty):
     """Forward and expected counts against sums over all paths of states."""
     rng = np.random.default_rng(0)
