@@ -26,10 +26,8 @@ from logweave.llm import tables
 from logweave.llm.words import Words, mixed, slices, split_words, word_hashes
 
 STATES = 8
-#: The model first settles on every eighth text, then learns from all of them.
-FIRST_STEPS = 5
-FIRST_SHARE = 8
-FULL_STEPS = 1
+#: Baum-Welch steps, each over all texts that are learned from.
+STEPS = 6
 #: Words with a symbol of their own, symbols for all other words, and words whose counts travel.
 SYMBOL_WORDS = 4096
 ENDINGS = 1024
@@ -253,9 +251,8 @@ def train(encoded: DataFrame, known: Vocabulary) -> Model:
     frequency[END] += known.texts
     frequency /= frequency.sum()
     model, texts = first_model(frequency), encoded.filter("not held_out")
-    some = texts.filter(F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(FIRST_SHARE)) == 0)
-    for step in range(FIRST_STEPS + FULL_STEPS):
-        model = baum_welch_step(some if step < FIRST_STEPS else texts, model, frequency)
+    for _ in range(STEPS):
+        model = baum_welch_step(texts, model, frequency)
     return model
 
 

@@ -128,6 +128,13 @@ def test_language_model_is_exact(spark, docs, empty):
     assert hidden_markov.score_texts(empty).count() == 0
 
 
+def test_language_model_learns_from_a_few_texts(spark):
+    """Texts that share no words tell the states apart, however few they are."""
+    made = [(i, " ".join(f"{'abcd'[i % 4]}{k * k % 97}" for k in range(3000))) for i in (1, 2, 3, 4)]
+    scored = hidden_markov.score_texts(spark.createDataFrame(made, "doc_id long, text string")).filter("not held_out").collect()
+    assert len(scored) > 2 and all(r.score > r.base_score + 0.1 * r.n_tokens for r in scored)
+
+
 def test_quality_rules(docs, empty, texts):
     got = by_id(quality_rules.judge_quality(docs))
     for i, text in enumerate(texts):
