@@ -33,40 +33,50 @@ def message_counts(lines: DataFrame, multi_word_only: bool = False) -> DataFrame
 def similar_sets(sets: DataFrame, bands: int, rows: int, similarity: float) -> DataFrame:
     """``(set_id, near)``: word sets that share a band and are at least ``similarity`` alike.
 
-    The members of a band are compared with its lowest one only.  Those that
-    differ from it go on to the next round, with the lowest of them.
+    The members of a band are compared with its lowest one first, which joins
+    most of them into groups.  Then every pair from different groups of a band
+    is compared, so sets of a band that are alike always end up connected.
     """
-    waiting = sets.select("set_id", "words", F.explode(band_keys(F.col("words"), bands, rows)).alias("band")).checkpoint(eager=True)
-    links = None
-    while True:
-        lowest = waiting.groupBy("band").agg(F.min("set_id").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "near")
-        heads = lowest.join(sets.select(F.col("set_id").alias("near"), F.col("words").alias("near_words")), "near")
-        alike = F.size(F.array_intersect("words", "near_words")) >= F.lit(similarity) * F.size(F.array_union("words", "near_words"))
-        compared = waiting.join(heads, "band").filter("set_id <> near").withColumn("alike", alike).drop("near_words").checkpoint(eager=True)
-        found = compared.filter("alike").select("set_id", "near")
-        links = found if links is None else links.unionByName(found)
-        waiting = compared.filter("not alike").select("set_id", "words", "band")
-        if waiting.limit(1).count() == 0:
-            return links.distinct()
-
-
-def near_duplicate_messages(lines: DataFrame, bands: int = 6, rows: int = 4, similarity: float = 0.64) -> DataFrame:
+    banded = sets.select("set_id", "words", F.explode(band_keys(F.col("words"), bands, rows)).alias("band")).checkpoint(eager=True)
+    alike = lambda a, b: F.size(F.array_intersect(a, b)) >= F.lit(similarity) * F.size(F.array_union(a, b))
+    lowest = banded.groupBy("band").agg(F.min("set_id").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "near")
+    heads = lowest.join(sets.select(F.col("set_id").alias("near"), F.col("words").alias("near_words")), "near")
+    links = banded.join(heads, "band").filter("set_id <> near").filter(alike("words", "near_words")).select("set_id", "near").distinct().checkpoint(eager=True)
+
+    grouped = banded.join(link_groups(links), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    # Each pair has a member outside the band's largest group, so that group is never compared with itself.
+    sizes = grouped.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("largest")).filter("groups > 1")
+    members = grouped.join(several.select("band", "largest"), "band").checkpoint(eager=True)
+    one, two = members.filter("label <> largest").alias("one"), members.alias("two")
+    apart = (F.col("one.band") == F.col("two.band")) & (F.col("one.label") != F.col("two.label"))
+    once = (F.col("two.label") == F.col("two.largest")) | (F.col("one.set_id") < F.col("two.set_id"))
+    found = one.join(two, apart & once & alike("one.words", "two.words"))
+    ends = found.select(F.greatest("one.set_id", "two.set_id").alias("set_id"), F.least("one.set_id", "two.set_id").alias("near"))
+    return links.unionByName(ends).distinct()
+
+
+def link_groups(links: DataFrame) -> DataFrame:
+    """``(set_id, label)``: the connected components of ``links``."""
+    # Each link is a bucket of its two ends, named after the lower one.
+    ends = links.select("set_id", "near").unionByName(links.select(F.col("near").alias("set_id"), "near"))
+    return connected_labels(ends, "set_id", "near").select("set_id", "label")
+
+
+def near_duplicate_messages(lines: DataFrame, bands: int = 40, rows: int = 4, similarity: float = 0.64) -> DataFrame:
     """Groups of multi-word messages that are nearly the same text.
 
     Messages with the same words, numbers aside, are one word set.  Sets that
     share an LSH band are linked if they are at least ``similarity`` alike,
     and groups are the connected components of those links.  With the default
-    6 bands of 4 rows a pair of Jaccard similarity 0.64 meets with probability
-    two thirds, 0.8 almost surely.  Returns ``(group_id, message, lines,
+    40 bands of 4 rows a pair of Jaccard similarity 0.64 is missed less than
+    once in a thousand.  Returns ``(group_id, message, lines,
     group_messages, group_lines)`` for groups of two or more messages.
     """
     msgs = message_counts(lines, multi_word_only=True).withColumn("words", F.array_sort(shingles("message")))
     msgs = msgs.withColumn("set_id", F.xxhash64("words")).checkpoint(eager=True)
     sets = msgs.select("set_id", "words").distinct().checkpoint(eager=True)
-    links = similar_sets(sets, bands, rows, similarity)
-    # Each link is a bucket of its two ends, named after the lower one.
-    ends = links.select("set_id", "near").unionByName(links.select(F.col("near").alias("set_id"), "near"))
-    labels = connected_labels(ends, "set_id", "near")
+    labels = link_groups(similar_sets(sets, bands, rows, similarity).checkpoint(eager=True))
     group_of = sets.select("set_id").join(labels, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("group_id"))
     # A template holds many messages, so sizes are summed per set first.
     per_set = msgs.groupBy("set_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("lines").alias("lines"))

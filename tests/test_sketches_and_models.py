@@ -116,6 +116,14 @@ def test_near_duplicates_are_similar(spark):
     assert groups[texts[0]].group_id == groups[texts[1]].group_id != groups[texts[2]].group_id == groups[texts[3]].group_id
 
 
+def test_near_duplicates_connect_over_a_third_message(spark):
+    """The middle of three messages is two thirds alike to both others, which are not alike."""
+    word = lambda i, k: "".join(chr(97 + int(d)) for d in f"{i:02}{k:02}")
+    texts = [" ".join(word(i, k) for k in range(first, first + 10)) for i in range(40) for first in (0, 2, 4)]
+    rows = TM.near_duplicate_messages(lines_df(spark, [f"12:00:00.000 [main] INFO  web - {t}" for t in texts])).collect()
+    assert len(rows) == 120 and all(r.group_messages == 3 for r in rows)
+
+
 def test_templates_of_small_table(spark):
     layout = "12:00:00.000 [main] INFO  web - {}"
     texts = ["user ann opened door", "user bob opened door", "id77", "id78", "alone"]
