@@ -7,9 +7,10 @@ smoothed in page order, so that a short heading benefits from the paragraphs
 around it, and fused into one score.  Paths above a share of the page's best
 score are content.
 
-Elements that are never part of an article, by their tag or by the words of
-their class or id, are left out before the ratios are taken.  If a page marks
-its article, only text inside it competes.
+Menus, footers and the like are left out before the ratios are taken.  So are
+forms and elements with telling words in their class or id, unless they hold
+most of the other running text.  If a page marks its article and most of the
+running text is inside, only that text competes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ SMOOTHING = (0.25, 0.5, 1.0, 0.5, 0.25)
 #: Elements whose content is not markup; it ends at their own end tag only.
 RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Elements that are never article text.
-BOILERPLATE_TAGS = RAW_TEXT | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "svg", "object"}
+BOILERPLATE_TAGS = RAW_TEXT | {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "template", "svg", "object"}
 #: Words in a class or id that mark menus, adverts, notices and reader comments.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -58,10 +59,14 @@ _MARKS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
+#: Text without punctuation counts as running text from this length.
+RUNNING_CHARS = 80
+#: Text inside an <article> counts this many times when judging whether another element holds the story.
+ARTICLE_WEIGHT = 3
 
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
+    if tag in BOILERPLATE_TAGS or tag == "form":
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
@@ -72,24 +77,41 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
     return bool(_HIDDEN.search(attributes))
 
 
+def running_chars(text: str) -> int:
+    """The length of running text; 0 for menu items and other short labels."""
+    return len(text) if len(text) >= RUNNING_CHARS or _PUNCTUATION.search(text) else 0
+
+
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text with their tag paths, boilerplate elements left out."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []
+    """The page's blocks of text with their tag paths.
+
+    Boilerplate elements are left out.  Those that only their names or a form
+    give away stay if they hold more than half of the running text.
+    """
+    blocks: list[tuple[tuple[str, ...], str, list[int]]] = []
+    # Open elements; those that may be boilerplate carry their index in ``held``, others None.
+    stack: list[tuple[str, int | None]] = []
+    held: list[int] = []
+    total = 0
     line: list[str] = []
 
     def end_block() -> None:
+        nonlocal total
         text = _SPACE.sub(" ", unescape("".join(line))).strip()
         line.clear()
-        if text:
-            blocks.append((tuple(tag for tag, _ in stack), text))
+        if text and not any(tag in BOILERPLATE_TAGS for tag, _ in stack):
+            inside = [i for _, i in stack if i is not None]
+            path = tuple(tag for tag, _ in stack)
+            weight = running_chars(text) * (ARTICLE_WEIGHT if "article" in path else 1)
+            total += weight
+            for i in inside:
+                held[i] += weight
+            blocks.append((path, text, inside))
 
     at = 0
     while at <= len(html):
         found = _MARKUP.search(html, at)
-        dropped = bool(stack) and stack[-1][1]
-        if not dropped:
-            line.append(html[at : found.start() if found else len(html)])
+        line.append(html[at : found.start() if found else len(html)])
         if not found:
             break
         at = max(found.end(), at + 1)
@@ -101,7 +123,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             at = end.end() if end else len(html)
             continue
         if tag in INLINE and (closing or not _is_boilerplate(tag, attributes) or tag in VOID):
-            if tag == "br" and not dropped:
+            if tag == "br":
                 line.append(" ")
             if not (closing and any(open_tag == tag for open_tag, _ in stack[-1:])):
                 continue
@@ -114,15 +136,23 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         while stack and tag in CLOSED_BY.get(stack[-1][0], ()):
             stack.pop()
         if tag not in VOID:
-            stack.append((tag, bool(stack) and stack[-1][1] or _is_boilerplate(tag, attributes)))
+            marked = _is_boilerplate(tag, attributes)
+            stack.append((tag, len(held) if marked else None))
+            held += [0] * marked
     end_block()
-    return blocks
+    # Beside an article, a single short notice is no story, however short the article.
+    least = RUNNING_CHARS if any("article" in path for path, _, _ in blocks) else 0
+    return [(path, text) for path, text, inside in blocks if all(2 * held[i] > total and held[i] >= least for i in inside)]
 
 
 def content_blocks(blocks: list[tuple[tuple[str, ...], str]], threshold: float = THRESHOLD) -> list[str]:
     """The texts of the blocks on content paths, in page order."""
-    marked = [b for b in blocks if "article" in b[0]] or [b for b in blocks if "main" in b[0]]
-    blocks = marked or blocks
+    half = sum(running_chars(text) for _, text in blocks) / 2
+    for tag in ("article", "main"):
+        marked = [b for b in blocks if tag in b[0]]
+        if marked and sum(running_chars(text) for _, text in marked) >= half:
+            blocks = marked
+            break
     length: dict[tuple[str, ...], list[int]] = {}
     for path, text in blocks:
         sums = length.setdefault(path, [0, 0, 0])

@@ -237,6 +237,18 @@ def test_main_text():
     assert "A long, telling sentence" in html_text.main_text(layout) and html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_main_text_inside_telling_names():
+    story = "<p>A long, telling sentence of the story, with commas.</p><p>Another long sentence, to end it.</p>"
+    text = "A long, telling sentence of the story, with commas.\nAnother long sentence, to end it."
+    for page in (
+        f'<div class="content has-sidebar">{story}<div class="sidebar">See also.</div></div>',
+        f'<div id="page no-widgets">{story}</div>',
+        f"<form><nav>Home</nav>{story}</form>",
+    ):
+        assert html_text.main_text(page) == text
+    assert text in html_text.main_text(f"<div>{story}</div><article>Read this, too.</article><article>And this.</article>")
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>é x", 1), (2, "u", "<p>é x", 1)], "page_id long, url string, html string, text int")
     assert sorted(tuple(r)[2:] for r in html_text.extract_text(pages).collect()) == [("", 0), ("é x", 3), ("é x", 3)]
