@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +17,22 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the session's checkpoint folder that does not exist yet."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and written below the session's checkpoint folder.
 
-    Later steps read the files, which survive lost executors.  A folder of
-    this process's own is used only where the session names none, as on a
-    single machine.
+    Later steps read the files, which survive lost executors.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="corpus-steps-")
-        spark.sparkContext.setCheckpointDir(root)
-    path = f"{root.rstrip('/')}/steps/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "steps")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_of(column: str = "text") -> Column:

@@ -36,15 +36,18 @@ class Words(NamedTuple):
         return np.diff(self.first)
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """The words of a text column; null rows have none."""
+def split_words(texts: pa.Array, lower: bool = True, between: np.ndarray = _SPACE) -> Words:
+    """The words of a text column; null rows have none.
+
+    ``between`` tells for each byte whether it separates words, which white space does.
+    """
     rows = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(rows.buffers()[1], np.int64)[rows.offset : rows.offset + len(rows) + 1]
     data = np.frombuffer(rows.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    space = np.append(_SPACE[data], True)
+    space = np.append(between[data], True)
     word = ~space
     begins, ends = word.copy(), word.copy()
     begins[1:] &= space[:-1]
