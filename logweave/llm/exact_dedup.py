@@ -73,14 +73,14 @@ def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Of repeated rows with the same id and text one stays.
     """
     groups = exact_groups(docs, id_column, text_column)
-    kept = groups.filter(F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("_kept_id"), "digest").distinct()
-    digest = F.unhex(F.sha2(F.regexp_replace(tables.text_of(text_column), tables.WHITE_SPACE, " "), 256))
-    same = F.col(id_column).eqNullSafe(F.col("_kept_id"))
-    ids_repeat = groups.groupBy("id").count().filter("count > 1").limit(1).count() > 0
-    if not ids_repeat:
+    kept_id, kept_digest, own_digest = (tables.free_name(docs, c) for c in ("_kept_id", "_kept_digest", "_digest"))
+    kept = groups.filter(F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias(kept_id), F.col("digest").alias(kept_digest)).distinct()
+    same = F.col(id_column).eqNullSafe(F.col(kept_id))
+    if not groups.groupBy("id").count().filter("count > 1").limit(1).count():
         return docs.join(kept, same, "left_semi")
-    first = docs.withColumn("_digest", digest).join(kept, same & (F.col("_digest") == F.col("digest")), "left_semi")
-    return first.dropDuplicates([id_column, "_digest"]).drop("_digest")
+    digest = F.unhex(F.sha2(F.regexp_replace(tables.text_of(text_column), tables.WHITE_SPACE, " "), 256))
+    first = docs.withColumn(own_digest, digest).join(kept, same & (F.col(own_digest) == F.col(kept_digest)), "left_semi")
+    return first.dropDuplicates([id_column, own_digest]).drop(own_digest)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -180,13 +180,31 @@ def log_likelihood(symbols: np.ndarray, first: np.ndarray, model: Model) -> np.n
     return result
 
 
-def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions given the sequences."""
+def usual_states(model: Model) -> np.ndarray:
+    """The share of each state far from a text's start."""
+    return model.start @ np.linalg.matrix_power(model.move, 64)
+
+
+def stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut every ``STRETCH`` symbols from their own start: where the parts begin, and which open a text."""
+    parts = -(-np.diff(first) // STRETCH)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(first[:-1], parts) + nth * STRETCH, first[-1]), nth == 0
+
+
+def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model, opening: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: expected starts, moves and emissions given the sequences.
+
+    Sequences that are not ``opening`` go on in the middle of a text.
+    """
+    opening = np.ones(len(first) - 1, bool) if opening is None else opening
+    usual = usual_states(model).astype(np.float32)
     model = Model(*(values.astype(np.float32) for values in model))
     order, running = _steps(np.diff(first))
     begin = first[:-1][order]
     forward, scales, seen = [], [], []
-    state = np.tile(model.start, (len(order), 1))
+    opening = opening[order]
+    state = np.where(opening[:, None], model.start, usual)
     for step, n in enumerate(running):
         seen.append(symbols[begin[:n] + step])
         state = (state[:n] @ model.move if step else state[:n]) * model.emit[seen[-1]]
@@ -203,7 +221,7 @@ def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tup
         chances[step] = forward[step] * ahead
         later = model.emit[seen[step]] * ahead / scales[step]
     if chances:
-        starts = chances[0].sum(0)
+        starts = chances[0][opening[: len(chances[0])]].sum(0)
         seen_all, chance_all = np.concatenate(seen), np.concatenate(chances)
         emits = np.column_stack([np.bincount(seen_all, chance_all[:, k], SYMBOLS) for k in range(STATES)])
     else:
@@ -227,8 +245,8 @@ def baum_welch_step(encoded: DataFrame, model: Model, frequency: np.ndarray) ->
             while at < len(batch):
                 upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + (1 << 20), "right")))
                 symbols, first = _sequences(batch["symbols"].slice(at, upto - at))
-                stretches = np.unique(np.concatenate([first, np.arange(0, first[-1], STRETCH)]))
-                starts, moves, emits = expected_counts(symbols, stretches, model)
+                parts, opening = stretches(first)
+                starts, moves, emits = expected_counts(symbols, parts, model, opening)
                 sums += np.vstack([emits, moves, starts])
                 at = upto
         columns = [pa.array(np.arange(len(sums), dtype=np.int32)), *(pa.array(c) for c in sums.T)]

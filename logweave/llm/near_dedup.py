@@ -5,13 +5,17 @@ Instead of fresh values for every table, two small collections of half-keys
 are computed and every pair of one half-key from each forms a table: with 14
 half-keys in each collection, 84 MinHash values serve 196 tables.
 
-Documents with equal shingle sets are merged first.  The members of a bucket
-are compared with one representative, then with another while that finds
-links, which joins large groups of copies at little cost.  In buckets that
-still hold several groups, every pair from different groups is compared then,
-so no link between members of a bucket is missed.  A bitmap per document rules
-out most of these pairs without error.  Every link is confirmed on the full
-shingle sets.
+Documents with equal shingle sets are merged first.  Then rounds follow.  In
+every round a bucket has one speaker, and each document is compared with the
+speaker from another group that it shares most buckets with.  Links found merge
+groups at once, so a large group of copies costs one comparison per document.
+
+When a round finds few more links, buckets of texts that are alike but not alike
+enough still hold several groups.  There every pair between groups is settled
+without comparing them all: each document orders its shingles from rare to
+common, and two documents can only be similar enough if the rarest ones have
+one in common at a place that leaves room for enough others.  Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,12 +38,9 @@ HALF_KEYS = 14
 VALUES_PER_HALF = 3
 #: Document ids up to which a list of them is sent to every executor (8 bytes each).
 BROADCAST_IDS = 500_000
-#: Words of 64 bits in a document's bitmap.
-BITMAP_WORDS = 16
-#: Members of a bucket that one task compares with the others at a time.
-BLOCK_MEMBERS = 1000
+#: Rounds end when fewer than one in this many comparisons finds a link.
+FEW_LINKS = 20
 _SHINGLE_BITS = 48
-_BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -77,18 +78,6 @@ def half_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
-def parity_bitmaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each row, whether an odd number of its shingles falls on each bit.
-
-    Common shingles cancel out between two rows, so their bitmaps differ in at
-    most as many bits as there are shingles in only one of them.
-    """
-    rows, bits = len(first) - 1, 64 * BITMAP_WORDS
-    at = np.repeat(np.arange(rows), np.diff(first)) * bits + (mixed(values, 31) % np.uint64(bits)).astype(np.int64)
-    odd = (np.bincount(at, minlength=rows * bits) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64).reshape(rows, BITMAP_WORDS)
-
-
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -107,8 +96,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in slices(batch, "text"):
             values, first = shingles(split_words(part["text"]))
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
-            bitmaps = [pa.array(column) for column in parity_bitmaps(values, first).T]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], sets, *bitmaps], names=["doc_id", "shingles", *_BITMAP])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], sets], names=["doc_id", "shingles"])
 
 
 def table_entries(sketches: DataFrame) -> DataFrame:
@@ -145,40 +133,108 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` ``(a, b)`` whose shingle sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    compared = pairs.join(one, "a").join(two, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
-    return compared.filter(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("both") - F.col("common"))).select("a", "b")
+    """Those of ``pairs`` ``(a, b, ...)`` whose shingle sets are similar enough."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    compared = pairs.join(one, "a").join(two, "b").select(*pairs.columns, common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
+    return compared.filter(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("both") - F.col("common"))).drop("common", "both")
+
+
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` ``(doc, component)`` after joining the components that ``links`` ``(a, b)`` connect."""
+    joined = connect(links).select(F.col("doc").alias("component"), F.col("component").alias("joined"))
+    return tables.saved(labels.join(joined, "component", "left").select("doc", F.coalesce("joined", "component").alias("component")))
+
+
+def several_groups(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(key, doc, component)``: the buckets ``(key, doc)`` whose documents are in different components."""
+    grouped = buckets.select("key", "doc").join(labels, "doc")
+    ends = grouped.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+    return tables.saved(grouped.join(ends.filter("lowest <> highest").select("key"), "key"))
+
+
+def next_comparisons(grouped: DataFrame, turn: int) -> DataFrame:
+    """At most one pair per document: ``(a, b, of_a, of_b)`` with the pair's components.
+
+    The first speaker of a bucket is its lowest document, later ones change
+    with each turn.  Of all speakers outside its component a document meets the
+    one that it shares most buckets with.
+    """
+    order = F.col("doc") if turn == 0 else F.xxhash64(F.lit(turn), "doc")
+    speakers = grouped.groupBy("key").agg(F.min_by(F.struct(F.col("doc").alias("b"), F.col("component").alias("of_b")), order).alias("speaker"))
+    met = grouped.join(speakers, "key").select(F.col("doc").alias("a"), F.col("component").alias("of_a"), "speaker.*").filter("of_a <> of_b")
+    shared = met.groupBy("a", "of_a", "b", "of_b").agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy("a", "of_a").agg(F.max_by(F.struct("b", "of_b"), F.struct("n", "b")).alias("most")).select("a", "of_a", "most.*")
 
 
-def pairs_between_groups(grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)`` that share a bucket, are in different groups and may be similar.
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """``(doc_id, shingle, size, place, indexed)``: the rarest shingles of each document, counted from 1.
 
-    ``grouped`` holds ``key, doc, component``.  Every such pair has a member
-    outside the bucket's largest group, so that group is never compared with
-    itself.  Left out are only pairs whose bitmaps differ in more bits than
-    the shingle sets of similar documents can differ in shingles.
+    A set similar to another has at least 75% of its shingles in common with
+    it, so the rarest quarter and one more hold a common one.  In the smaller
+    set of a pair a seventh and one more are enough; these are ``indexed``.
+    Shingles that only one of the documents has come first and are left out.
     """
-    sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed_buckets = (
-        sizes.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-        .filter("groups > 1")
-        .select("key", "largest", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    held = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ordered = held.join(shared, "shingle").groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    size, placed = F.col("size"), F.posexplode("common").alias("nth", "entry")
+    place = (size - F.size("common") + F.col("nth") + 1).alias("place")
+    least = lambda share, whole: size - F.ceil(size * share / F.lit(whole)).cast("int") + 1
+    return (
+        ordered.select("doc_id", "size", "common", placed)
+        .select("doc_id", F.col("entry.shingle").alias("shingle"), "size", place)
+        .filter(F.col("place") <= least(SIMILARITY_PERCENT, 100))
+        .withColumn("indexed", F.col("place") <= least(2 * SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT))
     )
-    bitmaps = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), *_BITMAP)
-    members = tables.saved(grouped.join(mixed_buckets, "key").join(bitmaps, "doc"))
-    one = members.filter("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("one")
-    two = members.withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")).alias("two")
-    differing = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in _BITMAP), F.lit(0))
-    # Sets of together n shingles are similar enough if at most this share of n is in only one of them.
-    may_be_similar = (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col("one.size") + F.col("two.size"))
-    once = (F.col("two.component") == F.col("two.largest")) | (F.col("one.doc") < F.col("two.doc"))
-    meet = (F.col("one.key") == F.col("two.key")) & (F.col("one.block") == F.col("two.block"))
-    pairs = one.join(two, meet & (F.col("one.component") != F.col("two.component")) & once & may_be_similar)
-    return pairs.select(F.least("one.doc", "two.doc").alias("a"), F.greatest("one.doc", "two.doc").alias("b")).distinct()
+
+
+def pairs_left(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair ``(a, b)`` of documents in ``grouped`` that may be similar though in different components.
+
+    Documents with equally many shingles that hold a shingle at the same place
+    form a class.  Classes meet first, then the components in them and only
+    then documents, so a shingle that very many documents share costs no more
+    than there are different sizes and places.
+    """
+    labels = tables.saved(grouped.select(F.col("doc").alias("doc_id"), "component").distinct())
+    entries = tables.saved(rarest_shingles(tables.keep_ids(sets, labels.select("doc_id"))).join(labels, "doc_id"))
+    key = ["shingle", "size", "place"]
+    ends = [F.min("component").alias("lowest"), F.max("component").alias("highest")]
+    apart = entries.groupBy("shingle").agg(*ends).filter("lowest <> highest").select("shingle")
+    classes = tables.saved(entries.groupBy(*key, "indexed").agg(*ends).join(apart, "shingle"))
+    one, two = classes.filter("indexed").alias("one"), classes.alias("two")
+    # If this is the first shingle in common, so many can be in common at most.
+    most = 1 + F.least(F.col("one.size") - F.col("one.place"), F.col("two.size") - F.col("two.place"))
+    similar = (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("one.size") + F.col("two.size"))
+    several = (F.col("one.lowest") != F.col("two.highest")) | (F.col("one.highest") != F.col("two.lowest"))
+    meeting = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.size") <= F.col("two.size")) & similar & several)
+    meeting = meeting.select("one.shingle", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("one", "two") for c in ("size", "place")])
+    for last in ("component", "doc_id"):
+        for side in ("one", "two"):
+            names = {c: f"{side}_{c}" for c in ("size", "place", "component", "doc_id")}
+            members = entries.select(*key, "component", *([last] if last == "doc_id" else [])).distinct().withColumnsRenamed(names)
+            meeting = meeting.join(members, ["shingle", *[c for c in members.columns if c in meeting.columns and c != "shingle"]])
+        meeting = meeting.filter("one_component <> two_component")
+    return meeting.select(F.least("one_doc_id", "two_doc_id").alias("a"), F.greatest("one_doc_id", "two_doc_id").alias("b")).distinct()
+
+
+def document_groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(doc, component)`` for the documents of ``buckets`` ``(key, doc)``, given their ``sets``."""
+    labels = tables.saved(buckets.select("doc", F.col("doc").alias("component")).distinct())
+    for turn in count():
+        buckets = several_groups(buckets, labels)
+        compared = tables.saved(next_comparisons(buckets, turn))
+        links = tables.saved(confirmed(compared, sets).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+        found = links.count()
+        labels = merged(labels, links) if found else labels
+        if found * FEW_LINKS <= compared.count():
+            break
+    buckets = several_groups(buckets, labels)
+    found = confirmed(tables.saved(pairs_left(buckets, sets)), sets)
+    of = lambda end: labels.select(F.col("doc").alias(end), F.col("component").alias(f"of_{end}"))
+    return merged(labels, tables.saved(found.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,8 +243,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents are linked if their sets of five-word shingles (A to Z
     lower-cased) are at least 75% similar.  ``component_id`` is the smallest
     id reachable over links.  Null texts and texts without words are linked
-    with nothing, repeated rows share their component, an empty table gives an
-    empty result, and other columns are ignored.
+    with nothing, texts of any length are compared whole, repeated rows share
+    their component, an empty table gives an empty result, and other columns
+    are ignored.
     """
     texts = docs.select("doc_id", "text")
     sketches = tables.saved(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, halves array<long>"))
@@ -196,42 +253,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = tables.saved(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")))
     firsts = tables.keep_ids(sketches, distinct.select("doc_id")).dropDuplicates(["doc_id"])
     entries = table_entries(firsts)
-    full = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).filter("n > 1")
-    buckets = tables.saved(entries.join(full, "key").select("key", "doc", "first"))
+    full = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    buckets = tables.saved(entries.join(full, "key").select("key", "doc"))
 
     ids = tables.saved(buckets.select("doc").distinct())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = tables.saved(
-        tables.keep_ids(texts, wanted).mapInArrow(_shingle_sets, ", ".join(["doc_id long, shingles array<long>", *(f"{c} long" for c in _BITMAP)])).dropDuplicates(["doc_id"])
-    )
-    pairs = buckets.filter("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
-    tried = tables.saved(pairs)
-    links = tables.saved(confirmed(tried, sets))
-    for rounds in count():
-        grouped = buckets.join(connect(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-        # In buckets that still hold several groups, another member is compared with all outside its group.
-        turn = F.xxhash64(F.lit(rounds), "key", "doc")
-        speakers = (
-            grouped.groupBy("key")
-            .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min_by(F.struct("doc", "component"), turn).alias("speaker"))
-            .filter("lowest <> highest")
-            .select("key", "speaker")
-        )
-        candidates = (
-            grouped.join(speakers, "key")
-            .filter(F.col("component") != F.col("speaker.component"))
-            .select(F.least("doc", "speaker.doc").alias("a"), F.greatest("doc", "speaker.doc").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        new = tables.saved(candidates)
-        found = tables.saved(confirmed(new, sets))
-        tried = tables.saved(tried.union(new))
-        if not found.limit(1).count():
-            break
-        links = tables.saved(links.union(found))
-    left = tables.saved(pairs_between_groups(grouped, sets).join(tried, ["a", "b"], "left_anti"))
-    components = connect(tables.saved(links.union(confirmed(left, sets))))
+    sets = tables.saved(tables.keep_ids(texts, wanted).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    components = document_groups(buckets, sets)
     answers = distinct.join(components, distinct["doc_id"] == components["doc"], "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")
     )

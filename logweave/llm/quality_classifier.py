@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from logweave.llm import tables
 from logweave.llm.words import slices, split_words, word_hashes
@@ -32,7 +31,6 @@ ROUNDS = 3
 DOUBT = 0.03
 PSEUDO_WEIGHT = 0.3
 WORD_FEATURES = 1 << 18
-STEM_BYTES = 5
 #: Features whose shares among good and bad documents differ by fewer standard errors are noise.
 LEAST_SIGNIFICANCE = 5.0
 NAME_FEATURES = 64
@@ -80,9 +78,8 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def text_view(part: pa.RecordBatch) -> Rows:
-    """The distinct word stems of each row, hashed; a stem is a word's first bytes."""
+    """The distinct words of each row, hashed."""
     words = split_words(part["text"])
-    words = words._replace(end=np.minimum(words.end, words.start + STEM_BYTES))
     row = np.repeat(np.arange(len(part)), words.per_row())
     key = np.unique(row * WORD_FEATURES + (word_hashes(words) % np.uint64(WORD_FEATURES)).astype(np.int64))
     return Rows((key % WORD_FEATURES).astype(np.int32), np.searchsorted(key, np.arange(len(part) + 1) * WORD_FEATURES))
@@ -205,20 +202,24 @@ def train(docs: DataFrame, labels: DataFrame, **bounds: int) -> tuple[Model, Mod
     return co_train(*views, label)
 
 
-def score_quality(docs: DataFrame, models: tuple[Model, Model, np.ndarray], threshold: float = THRESHOLD) -> DataFrame:
-    """All rows and columns of ``docs`` with ``_quality``, the chance of being good, and ``_accepted``."""
+def chances(part: pa.RecordBatch, models: tuple[Model, Model, np.ndarray]) -> np.ndarray:
+    """Each row's chance of being good."""
     text_model, page_model, combine = models
+    odds = [np.clip(m.log_odds(v), -20, 20) for m, v in ((text_model, text_view(part)), (page_model, page_view(part)))]
+    return _chance(odds[0] * combine[0] + odds[1] * combine[1] + combine[2])
+
+
+def score_quality(docs: DataFrame, models: tuple[Model, Model, np.ndarray], threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id``, ``quality``, the chance of being good, and ``accepted`` per row of ``docs``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                odds = [np.clip(m.log_odds(v), -20, 20) for m, v in ((text_model, text_view(part)), (page_model, page_view(part)))]
-                chance = _chance(odds[0] * combine[0] + odds[1] * combine[1] + combine[2])
-                added = [pa.array(chance), pa.array(chance >= threshold)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "_quality", "_accepted"])
+                quality = chances(part, models)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(quality), pa.array(quality >= threshold)], names=["doc_id", "quality", "accepted"])
 
-    schema = StructType([*docs.schema, StructField("_quality", DoubleType()), StructField("_accepted", BooleanType())])
-    return docs.mapInArrow(score, schema)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "source", "lang").mapInArrow(score, f"doc_id {id_type}, quality double, accepted boolean")
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,11 +234,17 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     alike, labels of unknown documents are ignored, and without labels of both
     kinds every document is accepted.
     """
-    return score_quality(docs, train(docs, labels)).filter("_accepted").drop("_quality", "_accepted")
+    models = train(docs, labels)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(chances(part, models) >= THRESHOLD))
+
+    return docs.mapInArrow(select, docs.schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's chance of being fit for training, and whether it is accepted."""
-    docs = tables.read(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
-    scored = score_quality(docs, train(docs, training_labels(spark, tables_dir)))
-    return scored.select("doc_id", F.col("_quality").alias("quality"), F.col("_accepted").alias("accepted"))
+    docs = tables.read(spark, tables_dir, "documents")
+    return score_quality(docs, train(docs, training_labels(spark, tables_dir)))

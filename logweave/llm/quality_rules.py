@@ -22,7 +22,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 GOOD, ABSTAIN, BAD = 1, 0, -1
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose function words are known, and some of these words.
+LANGUAGES = ("en", "fr", "de", "es")
 FUNCTION_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "with",
     "le", "la", "les", "de", "des", "et", "un", "une", "que", "pour",
@@ -36,11 +37,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words`` and the counts the rules use besides: ``n_lines``,
-    ``n_capitals``, ``n_sentence_ends``, ``n_function_words``.
+    ``n_capitals``, ``n_sentence_ends``, ``n_function_words``, and
+    ``listed_language``, whether the language's function words are known.
     """
     text = tables.text_of()
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    split = docs.select("doc_id", text.alias("text"), F.when(trimmed != "", F.split(trimmed, tables.WHITE_SPACE)).otherwise(F.array().cast("array<string>")).alias("words"))
+    listed = F.coalesce(F.col("lang").isin(*LANGUAGES), F.lit(False))
+    split = docs.select("doc_id", listed.alias("listed_language"), text.alias("text"), F.when(trimmed != "", F.split(trimmed, tables.WHITE_SPACE)).otherwise(F.array().cast("array<string>")).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
     counted = split.select(
         "doc_id",
@@ -50,7 +53,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lines.alias("lines"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count("text", F.lit(r"[.?!]+")).alias("n_sentence_ends"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, FUNCTION_WORDS)))).alias("n_function_words"),
+        "listed_language",
+        F.size(F.array_intersect(F.split(F.lower("text"), tables.WHITE_SPACE), F.array(*map(F.lit, FUNCTION_WORDS)))).alias("n_function_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     # Joining neighbours' hashes three times gives one hash per window of eight words.
@@ -78,6 +82,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_capitals",
         "n_sentence_ends",
         "n_function_words",
+        "listed_language",
     )
 
 
@@ -85,7 +90,7 @@ def rule_votes() -> dict[str, Column]:
     """Each rule's vote from the columns of :func:`text_statistics`.
 
     Most rules can only tell that something is wrong and abstain otherwise.
-    Running text is recognised by its function words.
+    Running text is recognised by its function words where they are known.
     """
     per_word = lambda c: F.try_divide(F.col(c), F.col("n_words"))
     against = lambda broken: F.when(broken, BAD).otherwise(ABSTAIN)
@@ -98,7 +103,7 @@ def rule_votes() -> dict[str, Column]:
         "repeated_words": against(per_word("n_repeat_words") > 0.25),
         "capitals": against(F.try_divide("n_capitals", "word_chars") > 0.4),
         "sentences": against(judged & ((ends < 0.005) | (ends > 0.6))),
-        "function_words": F.when(F.col("n_function_words") >= 3, GOOD).when(judged & (F.col("n_function_words") < 1), BAD).otherwise(ABSTAIN),
+        "function_words": F.when(F.col("n_function_words") >= 3, GOOD).when(judged & F.col("listed_language") & (F.col("n_function_words") < 1), BAD).otherwise(ABSTAIN),
     }
 
 
@@ -126,8 +131,8 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Adds to :func:`text_statistics` the columns ``votes`` (array),
     ``quality`` (the posterior, with even odds before any vote), ``base_failed`` (under 20 words, or over 30% of
-    them in repeated passages) and ``kept``.  Reads ``doc_id`` and ``text``
-    only.  Null and empty texts fail the base check, repeated rows are judged
+    them in repeated passages) and ``kept``.  Reads ``doc_id``, ``text``
+    and ``lang`` only.  Null and empty texts fail the base check, repeated rows are judged
     alike, and an empty table gives an empty result.
     """
     statistics = tables.saved(text_statistics(docs).withColumn("votes", F.array(*[v.cast("int") for v in rule_votes().values()])))

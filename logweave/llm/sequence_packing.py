@@ -15,6 +15,7 @@ rounds depends on the sequence length alone.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import sys
@@ -32,7 +33,8 @@ from logweave.llm import tables
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Byte-level ranks of the vocabulary in ``byte_bpe_50k.json``; both give the same ids.
+#: The vocabulary, and its byte-level ranks in a form that is faster to use; both give the same ids.
+VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer cuts text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,13 +50,20 @@ def _encoder(ranks_path: str) -> Callable[[str], bytes]:
 
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    with open(os.path.join(os.path.dirname(ranks_path), VOCABULARY), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    for token in added:
+        ranks.pop(token.encode(), None)
     any_text, single_spaced = (
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
         for name, pattern in (("any", SPLIT), ("single-spaced", SPLIT_SINGLE_SPACED))
     )
 
     def encode(text: str) -> bytes:
-        ids = array("I", any_text(text) if _SPACE_RUN.search(text) else single_spaced(text))
+        if any(token in text for token in added):
+            ids = array("I", any_text.encode(text, allowed_special="all"))
+        else:
+            ids = array("I", (any_text if _SPACE_RUN.search(text) else single_spaced).encode_ordinary(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

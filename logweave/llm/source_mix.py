@@ -155,9 +155,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     taken together, and an empty table gives an empty mix.
     """
     plan = mix_plan(tables.saved(document_sizes(docs)))
-    drawn = with_copies(docs, plan).filter("_copies > 0")
-    repeated = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[repeated[f"`{c}`"] for c in docs.columns])
+    # Whole rows travel in one column, so none of their names can clash.
+    rows = docs.select("doc_id", "source", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"))
+    drawn = with_copies(rows, plan).filter("_copies > 0")
+    return drawn.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

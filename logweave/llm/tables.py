@@ -55,7 +55,15 @@ def join_small(rows: DataFrame, small: DataFrame, condition: Column, how: str =
     return rows.join(small, condition, how)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, followed by underscores as long as ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is among ``ids`` (one column), with all their columns."""
-    ids = ids.select(F.col(ids.columns[0]).alias("_kept_id"))
-    return docs.join(ids, docs[id_column].eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = free_name(docs, "_kept_id")
+    return docs.join(ids.select(F.col(ids.columns[0]).alias(kept)), F.col(id_column).eqNullSafe(F.col(kept)), "left_semi")

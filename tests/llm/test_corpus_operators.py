@@ -5,6 +5,7 @@ import os
 import re
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,13 +101,22 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {i: r.component_id for i, r in got.items()} == {i: i if i < 500 else (i - 500) * 50 for i in range(510)}
 
 
-def test_bitmaps_never_differ_more_than_the_sets():
+def test_pairs_left_hold_every_similar_pair(spark):
+    """The rarest shingles lead to all similar pairs, and to none of the texts that one template makes 70% alike."""
     rng = np.random.default_rng(1)
-    pool = rng.integers(0, 1 << 48, 900, np.uint64)
-    for shared, own in ((800, 10), (500, 200), (0, 3), (0, 0)):
-        one, two = pool[: shared + own], np.append(pool[:shared], pool[len(pool) - own :])
-        maps = near_dedup.parity_bitmaps(np.append(one, two), np.array([0, len(one), len(one) + len(two)]))
-        assert np.unpackbits((maps[0] ^ maps[1]).view(np.uint8)).sum() <= len(np.setxor1d(one, two))
+    sets = [set(range(70)) | set(range(1000 * i, 1000 * i + 15)) for i in range(1, 401)]
+    for i in range(120):
+        base = sorted(sets[int(rng.integers(0, len(sets)))])
+        sets.append(set(rng.permutation(base)[: int(rng.integers(60, len(base) + 1))].tolist()) | {10**6 + 100 * i + k for k in range(int(rng.integers(0, 25)))})
+    similar = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+    want = {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets)) if similar(sets[i], sets[j])}
+    table = spark.createDataFrame([(i, sorted(map(int, s))) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    grouped = table.select(table["doc_id"].alias("doc"), table["doc_id"].alias("component"))
+    got = {(r.a, r.b) for r in near_dedup.pairs_left(grouped, table).collect()}
+    assert len(want) > 60 and want <= got
+    assert not {(a, b) for a, b in got if b < 400}
+    one_group = near_dedup.pairs_left(grouped.selectExpr("doc", "0L component"), table)
+    assert one_group.count() == 0
 
 
 def test_language_model_is_exact(spark, docs, empty):
@@ -128,6 +138,23 @@ def test_language_model_is_exact(spark, docs, empty):
     assert hidden_markov.score_texts(empty).count() == 0
 
 
+def test_language_model_ignores_partitions(spark):
+    rng = np.random.default_rng(5)
+    made = [(i, " ".join(f"{'abc'[i % 3]}{w}" for w in rng.zipf(1.5, int(rng.integers(1, 1500))) % 300)) for i in range(120)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    one, seven = (by_id(hidden_markov.score_texts(table.repartition(n, "doc_id"))) for n in (1, 7))
+    assert all(abs(one[i].score - seven[i].score) < 1e-3 * abs(one[i].score) for i in one)
+    # The base columns by plain counting.
+    known = Counter(w for i, t in made if zlib.crc32(str(i).encode()) % 10 for w in [*words(t), None])
+    total, distinct = sum(known.values()), len(known)
+    for i, text in made:
+        tokens = [*words(text), None]
+        want = sum(np.log10((known[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens)
+        r = one[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (zlib.crc32(str(i).encode()) % 10 == 0, len(tokens), sum(w in known for w in tokens), total)
+        assert np.isclose(r.base_score, want)
+
+
 def test_language_model_learns_from_a_few_texts(spark):
     """Texts that share no words tell the states apart, however few they are."""
     made = [(i, " ".join(f"{'abcd'[i % 4]}{k * k % 97}" for k in range(3000))) for i in (1, 2, 3, 4)]
@@ -150,6 +177,16 @@ def test_quality_rules(docs, empty, texts):
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_rules_judge_function_words_in_listed_languages_only(spark):
+    # Made-up prose; no language but the listed ones has its function words known.
+    russian = "Старый дом стоял у реки, где каждое утро собирались рыбаки. Они говорили о погоде, чинили сети и пили чай. "
+    russian += "Дети бегали по берегу, искали камни и смеялись. Вечером над водой поднимался туман, и всё вокруг становилось тихим."
+    titled = "The Cat Of The House Sat In Peace. Then The Dog Of That Farm Came With Joy, And All Went To Sleep In The Old Barn."
+    rows = [(1, russian, "ru"), (2, russian, "en"), (3, titled, "en"), (4, russian, None)]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert got[1].kept and got[4].kept and not got[2].kept and got[3].kept
+
+
 def test_accuracies_separate_good_rules_from_guesses():
     # Made-up votes: the first two rules agree, the third one votes at random.
     patterns = [((-1, -1, 1), 50), ((-1, -1, -1), 50), ((1, 1, 1), 450), ((1, 1, -1), 450)]
@@ -262,7 +299,7 @@ def test_classifier_on_held_out_documents(spark, data_root, docs, empty):
     table = tables.read(spark, folder, "documents")
     models = quality_classifier.train(table, labels.filter("doc_id % 4 <> 0"))
     scored = quality_classifier.score_quality(table.join(unseen, "doc_id", "left_semi"), models).join(unseen, "doc_id").collect()
-    good, bad = ([r._accepted for r in scored if r.label == kind] for kind in (True, False))
+    good, bad = ([r.accepted for r in scored if r.label == kind] for kind in (True, False))
     assert sum(good) / len(good) > 0.95 and sum(bad) / len(bad) < 0.4
     none = spark.createDataFrame([], "doc_id long, label boolean")
     assert quality_classifier.accepted_documents(docs, none).columns == docs.columns
@@ -271,12 +308,26 @@ def test_classifier_on_held_out_documents(spark, data_root, docs, empty):
 
 
 def test_pipeline_stages(spark, data_root):
+    """Every stage keeps all columns, also those named like its own, and passes on a very long text."""
     folder = f"{data_root}/sf0.01"
     docs = tables.read(spark, folder, "documents")
-    columns = docs.columns
+    good = tables.read(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    longest = " ".join(docs.filter("lang = 'en' and text is not null").join(good, "doc_id").orderBy("doc_id").toPandas()["text"]).split(" ")[:20_000]
+    added = spark.createDataFrame([(10**6, " ".join(longest), "en", "src0", 0)], docs.schema)
+    names = ["_kept_id", "_target", "_source", "_quality", "_accepted", "_Digest", "_row", "_copies"]
+    docs = docs.unionByName(added).selectExpr("*", *[f"doc_id as {n}" for n in names])
+    columns, texts = docs.columns, {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    kept = {}
     for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, tables.saved(stage(spark, docs, folder))
-        assert docs.count() > 0, name
-        if name != corpus_pipeline.STAGES[-1][0]:
+        docs = tables.saved(stage(spark, docs, folder))
+        ids = [r.doc_id for r in docs.select("doc_id").collect()]
+        kept[name] = set(ids)
+        if name != "sequence packing":
             assert docs.columns == columns
-    assert {r.doc_id for r in docs.select("doc_id").collect()} == {r.doc_id for r in before.select("doc_id").collect()}
+            assert docs.filter(" or ".join(f"{n} <> doc_id" for n in names)).count() == 0
+            assert name == "source mix" or len(ids) == len(kept[name])
+    classified, exact, near, mixed, packed = kept.values()
+    assert set(texts) > classified > exact > near >= mixed == packed
+    assert 10**6 in near
+    plain = lambda i: re.sub(SPACE, " ", texts[i] or "")
+    assert {plain(i) for i in classified} == {plain(i) for i in exact} and len({plain(i) for i in exact}) == len(exact)
