@@ -24,7 +24,7 @@ def message_kind(message: str = "message") -> Column:
     return F.regexp_replace(message, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")
 
 
-def _timed_full_lines(lines: DataFrame, *columns: str) -> DataFrame:
+def timed_full_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Full-layout lines with their ``event_ts``, each line once."""
     full = parse_full_layout(lines, "file_path", "time_text", *columns)
     return with_event_ts(full, valid_lines(lines))
@@ -36,7 +36,7 @@ def first_seen_errors(lines: DataFrame) -> DataFrame:
     Counting per kind and host first keeps a frequent kind from gathering in
     one task and makes the number of hosts a plain count.
     """
-    errors = _timed_full_lines(lines, "host", "level", "message").filter(F.col("level") == "ERROR")
+    errors = timed_full_lines(lines, "host", "level", "message").filter(F.col("level") == "ERROR")
     by_host = errors.groupBy(message_kind().alias("kind"), "host").agg(
         F.count(F.lit(1)).alias("lines"), F.min(F.struct("event_ts", "line_id")).alias("first")
     )
@@ -63,7 +63,7 @@ def operation_latency_per_day(lines: DataFrame) -> DataFrame:
     durations, not its lines.
     """
     duration = F.regexp_extract("message", r"(?<![^ ])([0-9]{1,18}) ms(?![^ ])", 1)
-    timed = _timed_full_lines(lines, "message").withColumn("ms", duration).filter("ms <> ''")
+    timed = timed_full_lines(lines, "message").withColumn("ms", duration).filter("ms <> ''")
     key = ["operation", "log_date"]
     counts = timed.groupBy(message_kind().alias("operation"), P.utc_date("event_ts").alias("log_date"), F.col("ms").cast("long").alias("ms")).agg(
         F.count(F.lit(1)).alias("lines")
@@ -90,7 +90,7 @@ def warnings_before_errors(lines: DataFrame, window_s: int = 60) -> DataFrame:
     warnings never meet single errors.
     """
     window = int(window_s) * 1_000_000
-    logged = _timed_full_lines(lines, "host", "level", "message").withColumn("at", F.unix_micros("event_ts"))
+    logged = timed_full_lines(lines, "host", "level", "message").withColumn("at", F.unix_micros("event_ts"))
     logged = logged.withColumn("slot", F.floor(F.col("at") / window))
     slots = logged.filter(F.col("level") == "ERROR").groupBy("host", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     decisive = (

@@ -103,35 +103,43 @@ def sort_second_counts_as_text(spark: SparkSession, tables_dir: str) -> DataFram
 # -- Full layout ---------------------------------------------------------------
 
 
-def parse_full_layout(lines: DataFrame, *columns: str) -> DataFrame:
-    """Lines in the full layout: time, thread, level, logger and whole message.
+def full_layout_rows(lines: DataFrame, *columns: str) -> DataFrame:
+    """``line_id`` and the given ``columns`` of each row in the full layout, copies included.
 
-    Trailing spaces and carriage returns are removed first.  Lines in other
-    layouts, stack-trace lines and NULL values give no row.  One row per
-    ``line_id``.  Only ``line_id`` and the given ``columns`` take part in
-    removing copies; without any, all do.
+    The columns are those of ``lines`` and ``time_text``, ``thread``,
+    ``level``, ``logger`` and ``message``.  Trailing spaces and carriage
+    returns are removed first.  Lines in other layouts, stack-trace lines and
+    NULL values give no row.
     """
     clean = F.rtrim(F.col("value"), F.lit(" \r"))
 
     def group(i: int):
         return F.regexp_extract(F.col("clean"), FULL_LAYOUT_REGEX, i)
 
-    matched = (
-        lines.select("line_id", "host", "file_path", "line_no", clean.alias("clean"))
+    return (
+        lines.withColumn("clean", clean)
         .filter(F.col("clean").rlike(FULL_LAYOUT_REGEX))
-        .select(
-            "line_id",
-            "host",
-            "file_path",
-            "line_no",
-            group(1).alias("time_text"),
-            group(2).alias("thread"),
-            group(3).alias("level"),
-            F.nullif(group(4), F.lit("")).alias("logger"),
-            group(5).alias("message"),
+        .withColumns(
+            {
+                "time_text": group(1),
+                "thread": group(2),
+                "level": group(3),
+                "logger": F.nullif(group(4), F.lit("")),
+                "message": group(5),
+            }
         )
+        .select("line_id", *columns)
     )
-    return unique_lines(matched.select("line_id", *columns) if columns else matched)
+
+
+def parse_full_layout(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines in the full layout: time, thread, level, logger and whole message.
+
+    One row per ``line_id``.  Only ``line_id`` and the given ``columns`` take
+    part in removing copies; without any, all do.
+    """
+    every = ("host", "file_path", "line_no", "time_text", "thread", "level", "logger", "message")
+    return unique_lines(full_layout_rows(lines, *(columns or every)))
 
 
 def parse_full_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
