@@ -9,9 +9,10 @@ An anchor reads all these lists at once, each from the end at which its own
 sign gives the highest products.  Rows met for the first time are scored in
 full.  After each step the products at the lists' current positions add up to a
 threshold that no row still unseen can exceed.  A window of wanted scores is
-finished once the threshold is below the last score that it needs, and the
-anchor stops when all its windows are.  The best rows of all blocks are then
-ranked together.
+finished once the threshold is below the last score that it needs or no row is
+left unseen, and the anchor stops when all its windows are.  The best rows of
+all blocks are then ranked together.  Positives are searched for among the
+lists of their own label only.
 """
 
 from __future__ import annotations
@@ -41,12 +42,21 @@ FIRST_STEP = 64
 
 
 class Block(NamedTuple):
-    """Rows with their ids, labels and vectors, and for each dimension the rows by rising component."""
+    """Rows with their ids, labels and vectors, and sorted lists of them.
+
+    The first lists hold the rows by rising component, one list per dimension,
+    and as many more hold them by falling component.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
-    order: np.ndarray
+    lists: np.ndarray
+
+
+def make_block(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Block:
+    rising = np.argsort(vectors.T, axis=1)
+    return Block(ids, labels, vectors, np.concatenate([rising, rising[:, ::-1]]))
 
 
 def usable_rows(rows: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -77,24 +87,24 @@ def threshold_search(block: Block, anchor: np.ndarray, eligible: np.ndarray, win
     Rows come by falling score, then by rising id.
     """
     size, scores = len(block.ids), np.zeros(len(block.ids), block.vectors.dtype)
-    falling, rising = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
+    # Sorted access along every dimension, from the end that suits the anchor's sign.
+    used = np.flatnonzero(anchor)
+    lists = np.where(anchor[used] > 0, used + len(anchor), used)
     seen = np.zeros(size, bool)
+    least = min(lowest for lowest, _ in windows)
     read, upto = 0, min(size, FIRST_STEP)
     while True:
-        # Sorted access along every dimension, from the end that suits the anchor's sign.
-        met = np.zeros(size, bool)
-        met[block.order[size - upto : size - read][:, falling]] = True
-        met[block.order[read:upto][:, rising]] = True
-        if upto == size:
+        met = seen.copy()
+        met[block.lists[lists, read:upto]] = True
+        if not len(used):
             met[:] = True  # an anchor of zeros has no lists to read
         new = np.flatnonzero(met & ~seen)
-        seen[new] = True
+        seen = met
         scores[new] = block.vectors[new] @ anchor
-        last = np.zeros(len(anchor), np.int64)
-        last[falling], last[rising] = block.order[size - upto, falling], block.order[upto - 1, rising]
-        threshold = (block.vectors[last, np.arange(len(anchor))] * anchor).sum()
-        found = np.flatnonzero(seen & eligible)
-        if upto == size or all(threshold < highest for _, highest in windows):
+        threshold = (block.vectors[block.lists[lists, upto - 1], used] * anchor[used]).sum()
+        complete = upto == size or bool(seen.all())
+        found = np.flatnonzero(seen & eligible & (scores >= least))
+        if complete or all(threshold < highest for _, highest in windows):
             found = found[np.lexsort((block.ids[found], -scores[found]))]
             falling_scores = -scores[found]
             results, finished = [], True
@@ -105,7 +115,7 @@ def threshold_search(block: Block, anchor: np.ndarray, eligible: np.ndarray, win
                 results.append(best)
                 needed = scores[best[-1]] if len(best) == wanted else lowest
                 finished &= bool(threshold < needed)
-            if finished or upto == size:
+            if finished or complete:
                 return results
         read, upto = upto, min(size, 2 * upto)
 
@@ -120,16 +130,25 @@ def search_blocks(blocks: DataFrame, anchors: pa.Table, width: int, windows: lis
         for batch in batches:
             vectors = matrix(batch["vector"], width)
             largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(anchor_vectors).max(initial=0)) * width
-            # Floating-point products are faster, and exact up to this sum.
-            number = np.float64 if largest < 2**53 else np.int64
-            block = Block(batch["vec_id"].to_numpy(), batch["label"].to_numpy(), vectors.astype(number), np.argsort(vectors, axis=0))
+            # Floating-point products are faster, and exact up to these sums.
+            number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+            block = make_block(batch["vec_id"].to_numpy(), batch["label"].to_numpy(), vectors.astype(number))
+            of_label: dict[int, Block] = {}
             rows: list[tuple[np.ndarray, ...]] = []
             for i, vector in enumerate(anchor_vectors.astype(number)):
                 if not windows[i]:
                     continue
-                eligible = ((block.labels == anchor_labels[i]) == same_label) & (block.ids != anchor_ids[i])
-                for w, best in enumerate(threshold_search(block, vector, eligible, windows[i], wanted)):
-                    rows.append((np.full(len(best), i), np.full(len(best), w), block.ids[best], block.vectors[best] @ vector))
+                label, searched = anchor_labels[i], block
+                if same_label:
+                    if label not in of_label:
+                        own = block.labels == label
+                        of_label[label] = make_block(*(c[own] for c in block[:3]))
+                    searched = of_label[label]
+                if not len(searched.ids):
+                    continue
+                eligible = ((searched.labels == label) == same_label) & (searched.ids != anchor_ids[i])
+                for w, best in enumerate(threshold_search(searched, vector, eligible, windows[i], wanted)):
+                    rows.append((np.full(len(best), i), np.full(len(best), w), searched.ids[best], searched.vectors[best] @ vector))
             if rows:
                 columns = [np.concatenate(c).astype(t) for c, t in zip(zip(*rows), (np.int32, np.int32, np.int64, np.int64))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "window", "vec_id", "score"])

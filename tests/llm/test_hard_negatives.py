@@ -54,7 +54,7 @@ def test_search_stops_before_all_rows_are_read():
                 read.append(len(key))
             return np.asarray(self)[key]
 
-    block = hard_negatives.Block(np.arange(size), np.zeros(size), vectors.view(Watched), np.argsort(vectors, axis=0, kind="stable"))
+    block = hard_negatives.make_block(np.arange(size), np.zeros(size), vectors)._replace(vectors=vectors.view(Watched))
     best = hard_negatives.threshold_search(block, np.array([5, 1]), np.ones(size, bool), [(0, 2**40)], 3)
     scores = vectors @ [5, 1]
     assert sorted(scores[best[0]]) == sorted(scores)[-3:] and sum(read) < size / 4
