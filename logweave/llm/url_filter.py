@@ -7,6 +7,10 @@ wrongly accepts, level 3 the listed keys that level 2 wrongly accepts, and so
 on until no errors are left.  A key's answer is set by the first level that
 rejects it.  The levels are a few bits per listed key and travel inside the
 query, so pages are judged where they are read, without a join.
+
+The block list names hosts.  A host is listed for a telling word in its name, or
+if most of its pages carry the text of pages on other hosts, which only the
+whole corpus can tell.
 """
 
 from __future__ import annotations
@@ -33,8 +37,11 @@ BLOCKED_HOST_WORDS = (
 )
 HASHES = 4
 BITS_PER_KEY = 8
-#: Listed keys up to which the cascade travels with the query; longer lists are joined.
+#: Listed keys per cascade; longer lists are split by key, each part with a cascade of its own.
 MAX_CASCADE_KEYS = 4_000_000
+#: Share of copied pages above which a host is listed, and the characters from which a text counts as copied.
+COPIED_SHARE = 0.5
+COPIED_CHARS = 100
 
 
 def host_of(url: Column) -> Column:
@@ -115,23 +122,50 @@ def is_listed(key: Column, levels: list[tuple[int, str]]) -> Column:
 def on_block_list(pages: DataFrame, host: str, universe: DataFrame, max_keys: int = MAX_CASCADE_KEYS) -> DataFrame:
     """Add ``_listed``: whether the page's host is listed in ``universe`` ``(key, listed)``."""
     universe = tables.saved(universe)
-    if universe.filter("listed").limit(max_keys + 1).count() <= max_keys:
-        return pages.withColumn("_listed", F.coalesce(is_listed(F.col(host), build_cascade(universe)), F.lit(False)))
-    listed = universe.filter("listed").select(F.col("key").alias("_key"))
-    return pages.join(listed, F.col(host) == F.col("_key"), "left").withColumn("_listed", F.col("_key").isNotNull()).drop("_key")
+    parts = max(1, math.ceil(universe.filter("listed").count() / max_keys))
+    judged = None
+    for part in range(parts):
+        inside = lambda rows, key: rows if parts == 1 else rows.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == part)
+        levels = build_cascade(inside(universe, "key"))
+        found = inside(pages, host).withColumn("_listed", F.coalesce(is_listed(F.col(host), levels), F.lit(False)))
+        found = found if parts == 1 else tables.saved(found)
+        judged = found if judged is None else judged.unionByName(found)
+    return judged
+
+
+def text_digest(html: Column) -> Column:
+    """A digest of the page's article, or of all its text without one; null for short texts."""
+    html = F.coalesce(html, F.lit(""))
+    article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*)</article\s*>", 1)
+    whole = F.regexp_replace(html, r"(?is)<(script|style|head|nav|footer)\b.*?</\1\s*>", " ")
+    text = F.btrim(F.regexp_replace(F.when(article != "", article).otherwise(whole), r"(?:<[^>]*>|\s)+", " "))
+    return F.when(F.length(text) >= COPIED_CHARS, F.xxhash64(text))
+
+
+def copying_hosts(pages: DataFrame) -> DataFrame:
+    """``(key, copies)`` for every host of ``pages`` ``(host, digest)``: whether most of its pages have a text that other hosts have."""
+    held = pages.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("n"))
+    shared = held.filter("digest is not null").groupBy("digest").agg(F.min("host").alias("lowest"), F.max("host").alias("highest")).filter("lowest <> highest")
+    marked = held.join(shared.select("digest", F.lit(True).alias("shared")), "digest", "left")
+    copied = F.coalesce(F.sum(F.when(F.col("shared"), F.col("n"))), F.lit(0))
+    return marked.groupBy(F.col("host").alias("key")).agg((copied > COPIED_SHARE * F.sum("n")).alias("copies"))
 
 
 def judge_urls(pages: DataFrame, rules=URL_RULES, blocked_words=BLOCKED_HOST_WORDS) -> DataFrame:
-    """``page_id, host, path, rule, verdict`` per page.
+    """``page_id, host, path, rule, verdict`` per row of ``pages`` (``page_id, url, html``).
 
     The longest matching rule decides.  Other pages are blocked if their host
-    is on the block list: the hosts of the corpus whose name holds one of
-    ``blocked_words`` as a whole word.  A null URL or one without ``://`` has
-    an empty host and path and is allowed.
+    is on the block list: the hosts whose name holds one of ``blocked_words``
+    as a whole word, and those whose pages are mostly copies of other hosts'.
+    A null URL or one without ``://`` has an empty host and path and is
+    allowed.  Null pages are no copies, repeated rows are each judged, an empty
+    table gives an empty result, and further columns are ignored.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     name_words = F.split("key", r"[^a-z0-9]+")
-    universe = urls.select(F.col("host").alias("key")).distinct().withColumn("listed", F.arrays_overlap(name_words, F.array(*map(F.lit, blocked_words))))
+    hosts = copying_hosts(pages.select(host_of(F.col("url")).alias("host"), text_digest(F.col("html")).alias("digest")))
+    named = F.arrays_overlap(name_words, F.array(*map(F.lit, blocked_words)))
+    universe = hosts.select("key", ((F.col("key") != "") & (named | F.col("copies"))).alias("listed"))
     judged = on_block_list(urls, "host", universe).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("_listed"), F.lit("block")).otherwise(F.lit("allow")))
     return judged.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"))

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -196,7 +197,7 @@ def test_accuracies_separate_good_rules_from_guesses():
 
 def test_url_rules_and_cascade(spark):
     urls = [None, "no scheme", "http://Example.COM", "https://a.example.com/en/x?q#f", "http://www.example.com/en/", "http://x.net/es/1", "http://spam-farm.example.org/a", "http://ok.example.org/?x", "http://notcom/"]
-    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, u, "x", None) for i, u in enumerate(urls)], "page_id long, url string, host string, html string")
     got = {i: tuple(r)[1:] for i, r in by_id(url_filter.judge_urls(pages)).items()}
     assert got[0] == got[1] == ("", "", None, "allow")
     assert got[2] == ("example.com", "", None, "allow")
@@ -207,9 +208,21 @@ def test_url_rules_and_cascade(spark):
     levels = url_filter.build_cascade(keys, bits_per_key=3)
     assert len(levels) > 1
     assert keys.filter(url_filter.is_listed(keys["key"], levels) != keys["listed"]).count() == 0
+    split = url_filter.on_block_list(keys.withColumnRenamed("listed", "truth"), "key", keys, max_keys=100)
+    assert split.count() == 3000 and split.filter("_listed <> truth").count() == 0
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_hosts_of_copied_pages_are_blocked(spark):
+    page = lambda i, extra: f"<nav>{extra}</nav><article><p>{sentence(i)}</article>"
+    own = [(i, f"http://paper.example.org/{i}", page(i, "Paper")) for i in range(5)]
+    copied = [(10 + i, f"http://mirror.example.org/{i}", page(i, "Mirror").replace("<p>", "<p class=x> ")) for i in range(2)]
+    short = [(20 + i, f"http://{i}.example.org/", "<p>Not found") for i in range(2)]
+    pages = spark.createDataFrame([*own, *copied, *short, (30, "http://mirror.example.org/en/", None)], "page_id long, url string, html string")
+    blocked = {i for i, row in by_id(url_filter.judge_urls(pages)).items() if row.verdict == "block"}
+    assert blocked == {10, 11, 30}
+
+
 def test_token_counts_match_greedy_cutting(spark, docs, empty):
     pieces = [b" a", b"ab", b"abc", b"bcd", b"cde", b" abcx", b"dd"]
     automaton = token_counts.build_automaton(pieces, b" ")
@@ -286,6 +299,34 @@ def test_main_text_inside_telling_names():
     assert text in html_text.main_text(f"<div>{story}</div><article>Read this, too.</article><article>And this.</article>")
 
 
+# News text and reader comments made up for the tests.
+BRIDGE = [
+    "The council met on Monday to decide about the bridge, which has been closed since May.",
+    "Work will start soon.",
+    "It will cost four million, said the mayor, and take two years; the old bridge stays open for walkers.",
+]
+
+
+def test_main_text_without_telling_markup():
+    """Only the ratios of the paths tell the story from what surrounds it."""
+    story = "".join(f"<p>{text}</p>" for text in BRIDGE)
+    menu = "<div><div>Home</div><div>News</div><div>Sport</div></div>"
+    around = "<div><h3>Comments</h3><p>Nice plan!</p><p>Too late, sadly.</p></div><div>We use cookies.</div><div>© 2024 The Paper</div>"
+    assert html_text.main_text(f"<div title=it's>{menu}<div><h2>A new bridge</h2>{story}</div>{around}</div>") == "\n".join(["A new bridge", *BRIDGE])
+
+
+def test_main_text_reads_names_by_their_last_word():
+    page = f'<article><p class="lead share-price">The share price fell.</p><p>{BRIDGE[0]}</p><div class="comment-list"><p>I agree, of course.</p></div></article>'
+    assert html_text.main_text(page) == f"The share price fell.\n{BRIDGE[0]}"
+
+
+def test_main_text_of_pages_without_telling_markup(data_root):
+    """On most real pages the ratios alone find what the marked article holds."""
+    pages = [html for html in pq.read_table(f"{data_root}/sf0.01/pages.parquet")["html"].to_pylist() if html]
+    plain = lambda html: re.sub(r"<(/?)(article|nav|footer)\b", r"<\1div", html).replace(' class="ad"', "")
+    assert sum(html_text.main_text(plain(html)) == html_text.main_text(html) for html in pages) > 0.8 * len(pages)
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>é x", 1), (2, "u", "<p>é x", 1)], "page_id long, url string, html string, text int")
     assert sorted(tuple(r)[2:] for r in html_text.extract_text(pages).collect()) == [("", 0), ("é x", 3), ("é x", 3)]
