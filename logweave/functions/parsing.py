@@ -95,6 +95,11 @@ def ms_to_clock(ms: str | Column) -> Column:
     )
 
 
+def ms_to_time_text(ms: str | Column) -> Column:
+    """Render milliseconds since midnight as ``HH:mm:ss.SSS``."""
+    return F.concat(ms_to_clock(ms), F.format_string(".%03d", (_col(ms) % 1_000).cast("int")))
+
+
 def file_date(file_path: str | Column = "file_path") -> Column:
     """The ``yyyy-MM-dd`` day after ``app.`` in a file path, as a DATE."""
     raw = F.regexp_extract(_col(file_path), FILE_DATE_REGEX, 1)

@@ -8,7 +8,7 @@ compose with :meth:`DataFrame.transform`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import parsing as P
@@ -22,6 +22,11 @@ def is_parsed(df: DataFrame) -> bool:
     return all(c in df.columns for c in PARSED_COLUMNS)
 
 
+def stored_or(lines: DataFrame, column: str, computed: Column) -> Column:
+    """``column`` where ``lines`` is a parsed table that stores it, so filters reach the scan; else ``computed``."""
+    return F.col(column) if is_parsed(lines) and column in lines.columns else computed
+
+
 def parse_logs(lines: DataFrame, on_malformed: str = "keep", value: str = "value") -> DataFrame:
     """Add ``time_text``, ``level``, ``message`` and ``is_valid`` to raw lines.
 

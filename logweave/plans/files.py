@@ -54,13 +54,16 @@ def silent_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_time_spans(lines: DataFrame) -> DataFrame:
-    """``(file_path, lines, first_time, last_time)`` by line number, not by time."""
-    d = unique_lines(valid_lines(lines).select("line_id", "file_path", "line_no", "time_text"))
-    return d.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min_by("time_text", "line_no").alias("first_time"),
-        F.max_by("time_text", "line_no").alias("last_time"),
-    )
+    """``(file_path, lines, first_time, last_time)`` by line number, not by time.
+
+    Line number and time of day share one whole number while aggregating; texts
+    there would make Spark sort all lines.
+    """
+    place = F.col("line_no") * P.MS_PER_DAY + P.time_ms("time_text")
+    d = unique_lines(valid_lines(lines).select("line_id", "file_path", place.alias("place")))
+    spans = d.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"), F.max("place").alias("last"))
+    time = lambda c: P.ms_to_time_text(F.pmod(F.col(c), F.lit(P.MS_PER_DAY)))
+    return spans.select("file_path", "lines", time("first").alias("first_time"), time("last").alias("last_time"))
 
 
 def file_time_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,24 +80,18 @@ def multiline_event_assembly(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, level, continuation_lines)`` for lines that own a stack trace.
 
     A continuation belongs to the nearest well-formed line above it in the same
-    file; continuations with no such line are ignored.
+    file; continuations with no such line are ignored.  Levels are looked up
+    for the lines that own one only.
     """
     p = parse_logs(unique_lines(lines.select("line_id", "file_path", "line_no", "value")), on_malformed="keep")
     p = p.filter(F.col("is_valid") | is_continuation("value")).select(
         "file_path", "line_no", "is_valid", "level", is_continuation("value").alias("_cont")
     )
-    anchored = with_previous(
-        p,
-        ["file_path"],
-        "line_no",
-        F.when(F.col("is_valid"), F.struct(F.col("line_no").alias("line_no"), F.col("level").alias("level"))),
-        "_owner",
-        LINE_CHUNK,
-    )
+    anchored = with_previous(p.drop("level"), ["file_path"], "line_no", F.when(F.col("is_valid"), F.col("line_no")), "_owner", LINE_CHUNK)
     conts = anchored.filter(F.col("_cont") & ~F.col("is_valid") & F.col("_owner").isNotNull())
-    return conts.groupBy("file_path", F.col("_owner.line_no").alias("line_no"), F.col("_owner.level").alias("level")).agg(
-        F.count(F.lit(1)).alias("continuation_lines")
-    )
+    owners = conts.groupBy("file_path", F.col("_owner").alias("line_no")).agg(F.count(F.lit(1)).alias("continuation_lines"))
+    levels = valid_lines(lines).select("file_path", "line_no", "level")
+    return levels.join(owners, ["file_path", "line_no"]).select("file_path", "line_no", "level", "continuation_lines").distinct()
 
 
 def multiline_event_assembly_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from logweave.functions import parsing as P
 from logweave.functions.patterns import require_pattern, require_time_of_day
 from logweave.operators.aggregates import count_lines_by_key, max_by_key
 from logweave.operators.filters import filter_level, filter_pattern
-from logweave.operators.parse import valid_lines
+from logweave.operators.parse import stored_or, valid_lines
 from logweave.operators.sorting import count_order, with_position
 from logweave.sources import tables
 from logweave.sources.results import read_results, write_results
@@ -61,7 +61,7 @@ def level_counts_in_range(
     lo = require_time_of_day(start, "start")
     hi = require_time_of_day(end, "end")
     require_pattern(lines.sparkSession, pattern)
-    t = P.time_ms("time_text")
+    t = stored_or(lines, "time_ms", P.time_ms("time_text"))
     kept = valid_lines(lines).filter((t > F.lit(lo)) & (t < F.lit(hi)))
     kept = filter_pattern(kept, pattern)
     return count_lines_by_key(kept, "level", unique=unique).orderBy("level")
@@ -73,7 +73,7 @@ def error_second_counts(
     """``(bucket, n)``: matching lines of ``level`` per ``HH:mm:ss`` second, unordered."""
     require_pattern(lines.sparkSession, pattern)
     kept = filter_pattern(filter_level(valid_lines(lines), level), pattern)
-    return count_lines_by_key(kept.withColumn("bucket", P.second_bucket("time_text")), "bucket", unique=unique)
+    return count_lines_by_key(kept.withColumn("bucket", stored_or(lines, "bucket", P.second_bucket("time_text"))), "bucket", unique=unique)
 
 
 def error_seconds_in_time_order(
@@ -112,7 +112,8 @@ def longest_matching_message(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -
     shuffle is needed.
     """
     require_pattern(lines.sparkSession, pattern)
-    kept = filter_pattern(valid_lines(lines), pattern).withColumn("_len", P.code_point_length("message"))
+    length = stored_or(lines, "message_length", P.code_point_length("message"))
+    kept = filter_pattern(valid_lines(lines), pattern).withColumn("_len", length)
     return max_by_key(kept, "level", "_len", "max_length").orderBy("level")
 
 

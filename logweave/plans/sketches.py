@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import parsing as P
-from logweave.operators.aggregates import unique_lines
+from logweave.operators.aggregates import count_lines_by_key, unique_lines
 from logweave.operators.parse import valid_lines
 from logweave.sources import tables
 
@@ -47,19 +47,25 @@ def approx_length_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
     return approx_length_quantiles(tables.log_lines(spark, tables_dir))
 
 
+#: Buckets that messages are hashed to before frequent ones are looked for.
+MESSAGE_BUCKETS = 1 << 16
+
+
 def frequent_messages(lines: DataFrame, support: float = 0.001) -> DataFrame:
     """``(message, approx_lines)`` for messages on at least ``support`` of all lines.
 
-    The counts are exact: a grouped count with map-side combining sends one
-    partial row per message and task, which is what a heavy-hitter sketch
-    would send too, and it needs no error margin.  The total line count is a
-    single number computed first.
+    The first pass counts lines per hash bucket, which moves numbers only.  A
+    frequent message makes its bucket frequent, and at most one in ``support``
+    buckets can be.  The second pass counts the messages in those buckets, so
+    the many rare messages are never grouped.  The counts are exact.
     """
-    d = unique_lines(valid_lines(lines).select("line_id", "message"))
-    counts = d.groupBy("message").agg(F.count(F.lit(1)).alias("_n"))
-    total = d.count()
-    threshold = support * total
-    return counts.filter(F.col("_n") >= F.lit(threshold)).select("message", F.col("_n").cast("double").alias("approx_lines"))
+    logged = valid_lines(lines).withColumn("_bucket", F.pmod(F.xxhash64("message"), F.lit(MESSAGE_BUCKETS)))
+    buckets = count_lines_by_key(logged, "_bucket", "_n").checkpoint()
+    least = support * (buckets.agg(F.sum("_n")).first()[0] or 0)
+    # At most 1 / support buckets.
+    heavy = F.broadcast(buckets.filter(F.col("_n") >= F.lit(least)).select("_bucket"))
+    counts = count_lines_by_key(logged.join(heavy, "_bucket"), "message", "_n")
+    return counts.filter(F.col("_n") >= F.lit(least)).select("message", F.col("_n").cast("double").alias("approx_lines"))
 
 
 def approx_frequent_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

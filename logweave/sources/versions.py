@@ -52,3 +52,20 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
         raise FileNotFoundError(f"no complete version of the table at {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{versions[-1]}")
+
+
+def write_together(tables: dict[str, DataFrame], root: str) -> None:
+    """Write several tables as one version; the last one completes it."""
+    spark = next(iter(tables.values())).sparkSession
+    taken = [v for name in tables for v in _versions(spark, f"{root.rstrip('/')}/{name}", complete_only=False)]
+    version = max([int(time.time() * 1000), *(v + 1 for v in taken)])
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version}")
+
+
+def read_together(spark: SparkSession, root: str, schemas: dict[str, str]) -> dict[str, DataFrame] | None:
+    """The tables of the newest version that :func:`write_together` completed, or None; names come in the order written."""
+    versions = _versions(spark, f"{root.rstrip('/')}/{list(schemas)[-1]}")
+    if not versions:
+        return None
+    return {name: spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{versions[-1]}") for name, schema in schemas.items()}

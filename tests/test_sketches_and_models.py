@@ -153,3 +153,17 @@ def test_lines_per_second_quantiles_rank_error(lines01):
             assert v in values
             assert sum(x < v for x in values) <= (q + 0.01) * len(values)
             assert sum(x <= v for x in values) >= (q - 0.01) * len(values)
+
+
+def test_error_anomalies_stand_out_from_their_host(spark):
+    """Ten minutes with one error each, one with six and one with two: only the six depart."""
+    errors = {minute: 1 for minute in range(10)} | {10: 6, 11: 2}
+    values = [f"08:{minute:02d}:{n:02d}.000 [t] {level} - x" for minute, k in errors.items() for n, level in enumerate(["ERROR"] * k + ["INFO "] * 3)]
+    rows = models.error_anomaly_model(lines_df(spark, values + ["not a line"])).collect()
+    assert [(r.host, r.minute_start.strftime("%H:%M"), r.lines, r.errors, r.expected, r.spread, r.score) for r in rows] == [("app-node-001", "08:10", 9, 6, 1.0, 0.0, 5.0)]
+
+
+def test_level_model_learns_from_a_bounded_sample(spark, lines01, scratch):
+    rows = models.labelled_messages(lines01)
+    odd = rows.filter("line_id % 2 = 1").count()
+    assert models.level_from_message_model(lines01, scratch + "/small", training_rows=500).count() == odd
