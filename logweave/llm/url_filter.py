@@ -144,7 +144,7 @@ def text_digest(html: Column) -> Column:
 
 def copying_hosts(pages: DataFrame) -> DataFrame:
     """``(key, copies)`` for every host of ``pages`` ``(host, digest)``: whether most of its pages have a text that other hosts have."""
-    held = pages.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("n"))
+    held = tables.saved(pages.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("n")))
     shared = held.filter("digest is not null").groupBy("digest").agg(F.min("host").alias("lowest"), F.max("host").alias("highest")).filter("lowest <> highest")
     marked = held.join(shared.select("digest", F.lit(True).alias("shared")), "digest", "left")
     copied = F.coalesce(F.sum(F.when(F.col("shared"), F.col("n"))), F.lit(0))
