@@ -65,6 +65,38 @@ def with_place(df: DataFrame, group: Sequence[str], order: str, tie: str, out: s
     return numbered.withColumn(out, F.col("_place_before") + F.col("_place_inside")).drop("_place_chunk", "_place_inside", "_place_before")
 
 
+def with_rows_before(
+    df: DataFrame, group: Sequence[str], order: str, tie: str, value: Column, out: str, rows: int, chunk_size: int, where: Column
+) -> DataFrame:
+    """The rows that satisfy ``where``, with ``out``: ``value`` of the up to ``rows`` rows before each, farthest first.
+
+    Rows are ordered by ``order`` and then ``tie`` within ``group``.  A window
+    over each chunk serves all rows but the first ``rows`` of the chunk.  What
+    stands before those lies within the first and last ``rows`` rows of
+    chunks, so only these are windowed again over the whole group.
+    """
+    group = list(group)
+    chunk = Window.partitionBy(*group, "_before_chunk")
+    d = df.withColumn("_before_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
+    inside = chunk.orderBy(order, tie)
+    d = d.withColumn("_before_value", value).withColumn("_before_wanted", F.coalesce(where, F.lit(False)))
+    d = (
+        d.withColumn("_before_place", F.row_number().over(inside))
+        .withColumn("_before_size", F.count(F.lit(1)).over(chunk))
+        .withColumn(out, F.collect_list("_before_value").over(inside.rowsBetween(-rows, -1)))
+    )
+    head = F.col("_before_place") <= rows
+    border = head | (F.col("_before_place") > F.col("_before_size") - rows)
+    kept = d.filter(border | F.col("_before_wanted")).withColumn("_before_chunk", F.when(~border, F.col("_before_chunk")))
+    across = Window.partitionBy(*group, "_before_chunk").orderBy(order, tie).rowsBetween(-rows, -1)
+    return (
+        kept.withColumn("_before_across", F.collect_list("_before_value").over(across))
+        .filter("_before_wanted")
+        .withColumn(out, F.when(head, F.col("_before_across")).otherwise(F.col(out)))
+        .drop("_before_chunk", "_before_value", "_before_wanted", "_before_place", "_before_size", "_before_across")
+    )
+
+
 def gap_sessions(
     df: DataFrame,
     group: Sequence[str],

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from logweave.functions import parsing as P
 from logweave.operators.parse import valid_lines
-from logweave.operators.sequences import with_place
+from logweave.operators.sequences import with_rows_before
 from logweave.plans.files import LINE_CHUNK
 from logweave.plans.lines import parse_full_layout
 from logweave.plans.timeline import with_event_ts
@@ -120,18 +120,15 @@ def warnings_before_errors_job(spark: SparkSession, tables_dir: str) -> DataFram
 def error_context_lines(lines: DataFrame, before: int = 5) -> DataFrame:
     """``(error_line_id, steps_back, line_id, time_text, level, message)``: what a thread wrote before each ERROR.
 
-    Lines are numbered within their file and thread, and each error asks for
-    the ``before`` numbers below its own.
+    The lines of a file and thread are one sequence.  Only the errors leave
+    the window over it, each with the ``before`` lines that it saw.
     """
     thread = ["file_path", "thread"]
+    columns = ["line_id", "time_text", "level", "message"]
     full = parse_full_layout(lines, *thread, "line_no", "time_text", "level", "message")
-    placed = with_place(full, thread, "line_no", "line_id", "place", LINE_CHUNK).drop("line_no").checkpoint()
-    wanted = (
-        placed.filter(F.col("level") == "ERROR")
-        .select(*thread, F.col("line_id").alias("error_line_id"), "place", F.explode(F.sequence(F.lit(1), F.lit(before))).alias("steps_back"))
-        .withColumn("place", F.col("place") - F.col("steps_back"))
-    )
-    return wanted.join(placed, [*thread, "place"]).select("error_line_id", "steps_back", "line_id", "time_text", "level", "message")
+    errors = with_rows_before(full, thread, "line_no", "line_id", F.struct(*columns), "context", before, LINE_CHUNK, F.col("level") == "ERROR")
+    steps = errors.select(F.col("line_id").alias("error_line_id"), F.posexplode(F.reverse("context")).alias("pos", "c"))
+    return steps.select("error_line_id", (F.col("pos") + 1).alias("steps_back"), "c.*")
 
 
 def error_context_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from logweave.operators.sequences import gap_sessions, with_previous
+from logweave.operators.sequences import gap_sessions, with_previous, with_rows_before
 
 
 def brute_previous(rows):
@@ -68,3 +68,16 @@ def test_gap_sessions_match_brute_force(spark):
     got = gap_sessions(df, ["host"], "ts", 5, chunk_seconds=7).collect()
     got = sorted((r.host, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.events) for r in got)
     assert got == brute_sessions(events, 5)
+
+
+def test_rows_before_match_brute_force_across_chunks(spark):
+    rnd = random.Random(11)
+    rows = [(g, rnd.randint(1, 4 * size), i, rnd.random() < 0.3) for g, size in (("hot", 900), ("a", 60), ("b", 3)) for i in range(size)]
+    want = {}
+    for g in ("hot", "a", "b"):
+        items = sorted((o, i, hit) for name, o, i, hit in rows if name == g)
+        want |= {(g, i): [j for _, j, _ in items[max(0, n - 3) : n]] for n, (_, i, hit) in enumerate(items) if hit}
+    df = spark.createDataFrame(rows, "g string, o int, i int, hit boolean")
+    for chunk in (2, 7, 50, 10_000):
+        got = with_rows_before(df, ["g"], "o", "i", F.col("i"), "seen", 3, chunk, F.col("hit")).collect()
+        assert len(got) == len(want) and {(r.g, r.i): r.seen for r in got} == want
