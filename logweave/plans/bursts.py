@@ -11,6 +11,7 @@ from logweave.sources import tables
 
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
+BLOCK_ROWS = 2000
 
 
 def burst_kinds(lines: DataFrame, min_kinds: int, gap_seconds: int = 5) -> DataFrame:
@@ -29,12 +30,43 @@ def burst_kinds(lines: DataFrame, min_kinds: int, gap_seconds: int = 5) -> DataF
     return by_burst.agg(F.sort_array(F.collect_set("kind")).alias("kinds")).filter(F.size("kinds") >= min_kinds)
 
 
-def set_likeness(sets: DataFrame) -> DataFrame:
-    """``(set, past_set, first_end, likeness)``: the share of kinds in common for sets ``(set, kinds, first_end)`` with any."""
-    held = sets.select("set", "first_end", F.size("kinds").alias("size"), F.explode("kinds").alias("kind"))
-    past = held.withColumnsRenamed({"set": "past_set", "size": "past_size"})
-    common = held.drop("first_end").join(past, "kind").groupBy("set", "past_set", "first_end", "size", "past_size").agg(F.count(F.lit(1)).alias("common"))
-    return common.select("set", "past_set", "first_end", (F.col("common") / (F.col("size") + F.col("past_size") - F.col("common"))).alias("likeness"))
+def compared(asked: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set, start, past_set, likeness)``: earlier sets at least ``bound`` alike, with any kind in common.
+
+    ``bits`` holds a bit per kind, so each bit that only one set has stands for
+    a kind that the other lacks.  That tells most sets below the bound without
+    looking at their kinds.  Pairs are made and dropped one by one within
+    blocks of both sides.
+    """
+    share = lambda common: common / (F.col("size") + F.col("past_size") - common)
+    most = F.least(F.col("size") - F.bit_count(F.expr("bits & ~past_bits")), F.col("past_size") - F.bit_count(F.expr("past_bits & ~bits")))
+    common = F.size(F.array_intersect("kinds", "past_kinds"))
+    past = sets.select(*[F.col(c).alias(f"past_{c}") for c in ("set", "kinds", "size", "bits")], "first_end")
+    pairs = asked.join(past, (F.col("first_end") < F.col("start")) & (most > 0) & (share(most) >= F.col("bound")))
+    return pairs.select("set", "start", "past_set", "bound", share(common).alias("likeness")).filter("likeness > 0 and likeness >= bound").drop("bound")
+
+
+def closest_sets(bursts: DataFrame) -> DataFrame:
+    """``(set, start, past_set, likeness)``: for bursts ``(set, start, end, kinds)`` the sets most alike among those seen before.
+
+    A burst whose own set was seen before needs no search.  The others search
+    a part of the sets first, for a bound that spares them most of the rest.
+    """
+    bits = F.expr("aggregate(kinds, 0L, (b, k) -> b | shiftleft(1L, cast(k & 63 as int)))")
+    hashed = bursts.groupBy("set").agg(F.any_value("kinds").alias("kinds"), F.min("end").alias("first_end"))
+    hashed = hashed.withColumn("kinds", F.transform("kinds", lambda k: F.xxhash64(k)))
+    sets = hashed.withColumn("size", F.size("kinds")).withColumn("bits", bits).checkpoint()
+    begun = bursts.select("set", "start").distinct().join(sets, "set")
+    again = begun.filter("first_end < start").select("set", "start", F.col("set").alias("past_set"), F.lit(1.0).alias("likeness"))
+    new = begun.filter("first_end >= start").drop("first_end").checkpoint()
+    # Few rows make many pairs, so blocks are cut by rows and not by bytes.
+    asked = new.repartition(max(32, new.count() // BLOCK_ROWS)).withColumn("bound", F.lit(0.0))
+    past = sets.repartition(1 + sets.count() // (10 * BLOCK_ROWS))
+    for part in (past.filter(F.col("set") % 32 == 0), past):
+        best = compared(asked, part).groupBy("set", "start").agg(F.max("likeness").alias("best")).checkpoint()
+        bounded = asked.drop("bound").join(best, ["set", "start"], "left").withColumn("bound", F.coalesce("best", F.lit(0.0))).drop("best").checkpoint()
+        asked = bounded.repartition(max(32, new.count() // BLOCK_ROWS))
+    return again.unionByName(compared(asked.filter("bound > 0"), past))
 
 
 def latest_start_before(asked: DataFrame, bursts: DataFrame) -> DataFrame:
@@ -59,19 +91,13 @@ def similar_past_bursts(lines: DataFrame, min_kinds: int = 3) -> DataFrame:
 
     Bursts with the same kinds of messages form one set, and only different
     sets are compared, of which there are as many as faults show different
-    faces.  For each set the likeness that a burst can reach depends only on
-    which sets have occurred before it, so a burst finds its likeness by time
-    and then the last burst that has it.  Ties go to the lowest host.
+    faces.  A burst finds the sets most like its own among those that have
+    occurred before it, and then the last burst that has one of them.  Ties go
+    to the lowest host.
     """
     bursts = burst_kinds(lines, min_kinds).withColumn("set", F.xxhash64("kinds")).checkpoint()
-    sets = bursts.groupBy("set").agg(F.any_value("kinds").alias("kinds"), F.min("end").alias("first_end"))
-    alike = set_likeness(sets).checkpoint()
-    closer = Window.partitionBy("set").orderBy(F.col("likeness").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    reached = alike.groupBy("set", "likeness").agg(F.min("first_end").alias("since")).withColumn("until", F.min("since").over(closer))
-    in_reach = (F.col("since") < F.col("start")) & (F.col("until").isNull() | (F.col("start") <= F.col("until")))
+    partners = bursts.select("host", "start", "set").join(closest_sets(bursts), ["set", "start"]).checkpoint()
     bursts = bursts.drop("kinds")
-    best = bursts.join(reached, "set").filter(in_reach).select("host", "start", "set", "likeness")
-    partners = best.join(alike.drop("first_end"), ["set", "likeness"]).checkpoint()
     starts = latest_start_before(partners.select("past_set", F.col("start").alias("at")).distinct(), bursts)
     own = ["host", "start", "likeness"]
     dated = partners.join(starts.withColumnRenamed("at", "start"), ["past_set", "start"]).filter("past_start is not null")
