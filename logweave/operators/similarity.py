@@ -36,6 +36,17 @@ def band_keys(sh: Column, bands: int = 6, rows: int = 4, salt: int = 1_000_003)
     return F.array(*keys)
 
 
+def presence_bits(hashes: str) -> Column:
+    """A 64-bit number with a bit set for each value of an array of hashes."""
+    return F.expr(f"aggregate({hashes}, 0L, (b, k) -> b | shiftleft(1L, cast(k & 63 as int)))")
+
+
+def most_in_common(size: Column, bits: Column, other_size: Column, other_bits: Column) -> Column:
+    """The most values that two arrays can share: each bit that only one has stands for a value the other lacks."""
+    lacking = lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))
+    return F.least(size - lacking(bits, other_bits), other_size - lacking(other_bits, bits))
+
+
 def similarity_threshold(bands: int, rows: int) -> float:
     """Jaccard similarity at which a pair is found with probability about one half."""
     return (1.0 / bands) ** (1.0 / rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.sequences import gap_sessions
+from logweave.operators.similarity import most_in_common, presence_bits
 from logweave.plans.faults import message_kind, timed_full_lines
 from logweave.sources import tables
 
@@ -33,13 +34,11 @@ def burst_kinds(lines: DataFrame, min_kinds: int, gap_seconds: int = 5) -> DataF
 def compared(asked: DataFrame, sets: DataFrame) -> DataFrame:
     """``(set, start, past_set, likeness)``: earlier sets at least ``bound`` alike, with any kind in common.
 
-    ``bits`` holds a bit per kind, so each bit that only one set has stands for
-    a kind that the other lacks.  That tells most sets below the bound without
-    looking at their kinds.  Pairs are made and dropped one by one within
-    blocks of both sides.
+    A bit per kind tells most sets below the bound without looking at their
+    kinds.  Pairs are made and dropped one by one within blocks of both sides.
     """
     share = lambda common: common / (F.col("size") + F.col("past_size") - common)
-    most = F.least(F.col("size") - F.bit_count(F.expr("bits & ~past_bits")), F.col("past_size") - F.bit_count(F.expr("past_bits & ~bits")))
+    most = most_in_common(*map(F.col, ("size", "bits", "past_size", "past_bits")))
     common = F.size(F.array_intersect("kinds", "past_kinds"))
     past = sets.select(*[F.col(c).alias(f"past_{c}") for c in ("set", "kinds", "size", "bits")], "first_end")
     pairs = asked.join(past, (F.col("first_end") < F.col("start")) & (most > 0) & (share(most) >= F.col("bound")))
@@ -52,10 +51,9 @@ def closest_sets(bursts: DataFrame) -> DataFrame:
     A burst whose own set was seen before needs no search.  The others search
     a part of the sets first, for a bound that spares them most of the rest.
     """
-    bits = F.expr("aggregate(kinds, 0L, (b, k) -> b | shiftleft(1L, cast(k & 63 as int)))")
     hashed = bursts.groupBy("set").agg(F.any_value("kinds").alias("kinds"), F.min("end").alias("first_end"))
     hashed = hashed.withColumn("kinds", F.transform("kinds", lambda k: F.xxhash64(k)))
-    sets = hashed.withColumn("size", F.size("kinds")).withColumn("bits", bits).checkpoint()
+    sets = hashed.withColumn("size", F.size("kinds")).withColumn("bits", presence_bits("kinds")).checkpoint()
     begun = bursts.select("set", "start").distinct().join(sets, "set")
     again = begun.filter("first_end < start").select("set", "start", F.col("set").alias("past_set"), F.lit(1.0).alias("likeness"))
     new = begun.filter("first_end >= start").drop("first_end").checkpoint()

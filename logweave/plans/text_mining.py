@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.clustering import connected_labels
-from logweave.operators.similarity import band_keys, shingles
+from logweave.operators.similarity import band_keys, most_in_common, presence_bits, shingles
 from logweave.plans.lines import parse_full_layout
 from logweave.sources import tables
 
 WILDCARD = "<*>"
+BAND_SLICE = 500
 
 
 def message_counts(lines: DataFrame, multi_word_only: bool = False) -> DataFrame:
@@ -35,23 +36,32 @@ def similar_sets(sets: DataFrame, bands: int, rows: int, similarity: float) -> D
 
     The members of a band are compared with its lowest one first, which joins
     most of them into groups.  Then every pair from different groups of a band
-    is compared, so sets of a band that are alike always end up connected.
+    is compared, so sets of a band that are alike always end up connected.  A
+    bit per word rules out most pairs, and large bands are shared by many tasks.
     """
-    banded = sets.select("set_id", "words", F.explode(band_keys(F.col("words"), bands, rows)).alias("band")).checkpoint(eager=True)
-    alike = lambda a, b: F.size(F.array_intersect(a, b)) >= F.lit(similarity) * F.size(F.array_union(a, b))
+    hashed = sets.select("set_id", band_keys(F.col("words"), bands, rows).alias("bands"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    hashed = hashed.withColumn("bits", presence_bits("words")).checkpoint(eager=True)
+    banded = hashed.select("set_id", "words", "bits", F.explode("bands").alias("band")).checkpoint(eager=True)
+    enough = lambda common, a, b: common >= F.lit(similarity) * (F.size(a) + F.size(b) - common)
+    alike = lambda a, b: enough(F.size(F.array_intersect(a, b)), a, b)
     lowest = banded.groupBy("band").agg(F.min("set_id").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "near")
-    heads = lowest.join(sets.select(F.col("set_id").alias("near"), F.col("words").alias("near_words")), "near")
+    heads = lowest.join(hashed.select(F.col("set_id").alias("near"), F.col("words").alias("near_words")), "near")
     links = banded.join(heads, "band").filter("set_id <> near").filter(alike("words", "near_words")).select("set_id", "near").distinct().checkpoint(eager=True)
 
     grouped = banded.join(link_groups(links), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     # Each pair has a member outside the band's largest group, so that group is never compared with itself.
     sizes = grouped.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    several = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("largest")).filter("groups > 1")
-    members = grouped.join(several.select("band", "largest"), "band").checkpoint(eager=True)
-    one, two = members.filter("label <> largest").alias("one"), members.alias("two")
-    apart = (F.col("one.band") == F.col("two.band")) & (F.col("one.label") != F.col("two.label"))
+    several = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("n")).filter("groups > 1")
+    slices = (1 + F.floor(F.col("n") / BAND_SLICE)).alias("slices")
+    members = grouped.join(several.select("band", "largest", slices), "band").checkpoint(eager=True)
+    # Few rows make many pairs, so tasks are cut by rows and not by bytes.
+    one = members.filter("label <> largest").withColumn("slice", F.pmod("set_id", "slices")).repartition(max(32, members.count() // 10_000), "band", "slice").alias("one")
+    two = members.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).alias("two")
+    apart = (F.col("one.band") == F.col("two.band")) & (F.col("one.slice") == F.col("two.slice")) & (F.col("one.label") != F.col("two.label"))
+    a, b = F.col("one.words"), F.col("two.words")
+    possible = enough(most_in_common(F.size(a), F.col("one.bits"), F.size(b), F.col("two.bits")), a, b)
     once = (F.col("two.label") == F.col("two.largest")) | (F.col("one.set_id") < F.col("two.set_id"))
-    found = one.join(two, apart & once & alike("one.words", "two.words"))
+    found = one.join(two, apart & once & possible & alike(a, b))
     ends = found.select(F.greatest("one.set_id", "two.set_id").alias("set_id"), F.least("one.set_id", "two.set_id").alias("near"))
     return links.unionByName(ends).distinct()
 

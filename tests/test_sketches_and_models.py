@@ -124,6 +124,16 @@ def test_near_duplicates_connect_over_a_third_message(spark):
     assert len(rows) == 120 and all(r.group_messages == 3 for r in rows)
 
 
+def test_large_bands_are_compared_in_slices(spark, monkeypatch):
+    """Every pair of a band that is alike is linked, however many tasks share the band."""
+    monkeypatch.setattr(TM, "BAND_SLICE", 2)
+    # One lowest set alike to none of the others, which form pairs.
+    made = [(-1, ["same", "x"])] + [(10 * i + j, ["same", *(f"w{i}.{k}" for k in range(8)), f"end{j}"]) for i in range(6) for j in range(2)]
+    monkeypatch.setattr(TM, "band_keys", lambda words, bands, rows: F.array(F.lit(7).cast("long")))
+    links = TM.similar_sets(spark.createDataFrame(made, "set_id long, words array<string>"), 1, 1, 0.64)
+    assert sorted(map(tuple, links.collect())) == [(10 * i + 1, 10 * i) for i in range(6)]
+
+
 def test_templates_of_small_table(spark):
     layout = "12:00:00.000 [main] INFO  web - {}"
     texts = ["user ann opened door", "user bob opened door", "id77", "id78", "alone"]
