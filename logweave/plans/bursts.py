@@ -13,6 +13,7 @@ from logweave.sources import tables
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
 BLOCK_ROWS = 2000
+ANY_LIKENESS = 1e-9  # below that of any two sets with a kind in common
 
 
 def burst_kinds(lines: DataFrame, min_kinds: int, gap_seconds: int = 5) -> DataFrame:
@@ -41,8 +42,10 @@ def compared(asked: DataFrame, sets: DataFrame) -> DataFrame:
     most = most_in_common(*map(F.col, ("size", "bits", "past_size", "past_bits")))
     common = F.size(F.array_intersect("kinds", "past_kinds"))
     past = sets.select(*[F.col(c).alias(f"past_{c}") for c in ("set", "kinds", "size", "bits")], "first_end")
-    pairs = asked.join(past, (F.col("first_end") < F.col("start")) & (most > 0) & (share(most) >= F.col("bound")))
-    return pairs.select("set", "start", "past_set", "bound", share(common).alias("likeness")).filter("likeness > 0 and likeness >= bound").drop("bound")
+    pairs = asked.join(past, (F.col("first_end") < F.col("start")) & (share(most) >= F.col("bound")))
+    # Within the array the kinds in common are worked out once, not at each mention.
+    likeness = F.transform(F.array(common), share)[0]
+    return pairs.select("set", "start", "past_set", "bound", likeness.alias("likeness")).filter("likeness >= bound").drop("bound")
 
 
 def closest_sets(bursts: DataFrame) -> DataFrame:
@@ -58,13 +61,13 @@ def closest_sets(bursts: DataFrame) -> DataFrame:
     again = begun.filter("first_end < start").select("set", "start", F.col("set").alias("past_set"), F.lit(1.0).alias("likeness"))
     new = begun.filter("first_end >= start").drop("first_end").checkpoint()
     # Few rows make many pairs, so blocks are cut by rows and not by bytes.
-    asked = new.repartition(max(32, new.count() // BLOCK_ROWS)).withColumn("bound", F.lit(0.0))
+    asked = new.repartition(max(32, new.count() // BLOCK_ROWS)).withColumn("bound", F.lit(ANY_LIKENESS))
     past = sets.repartition(1 + sets.count() // (10 * BLOCK_ROWS))
     for part in (past.filter(F.col("set") % 32 == 0), past):
         best = compared(asked, part).groupBy("set", "start").agg(F.max("likeness").alias("best")).checkpoint()
-        bounded = asked.drop("bound").join(best, ["set", "start"], "left").withColumn("bound", F.coalesce("best", F.lit(0.0))).drop("best").checkpoint()
+        bounded = asked.drop("bound").join(best, ["set", "start"], "left").withColumn("bound", F.coalesce("best", F.lit(ANY_LIKENESS))).drop("best").checkpoint()
         asked = bounded.repartition(max(32, new.count() // BLOCK_ROWS))
-    return again.unionByName(compared(asked.filter("bound > 0"), past))
+    return again.unionByName(compared(asked.filter(F.col("bound") > ANY_LIKENESS), past))
 
 
 def latest_start_before(asked: DataFrame, bursts: DataFrame) -> DataFrame:
