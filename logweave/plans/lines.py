streaming_warnings_before_errors: read a line's time without matching its layout again

Symptom: The slowest stages of the stream were those that parse the lines; they matched the layout pattern over and over for each error and warning.
Evidence: The optimizer copies the expression for the time text into every condition on the event time, five times in each, and every copy ran the pattern over the whole line.
Fix: A line that fits the layout starts with its 12-character time, so full_layout_rows now cuts the time from there, for every job that reads times through it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2444 -> 2111 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4732 -> 3368 s, shuffle 9.56 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 54.79 -> 54.80 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2406 -> 2519 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -121,7 +121,8 @@ def full_layout_rows(lines: DataFrame, *columns: str) -> DataFrame:
         .filter(F.col("clean").rlike(FULL_LAYOUT_REGEX))
         .withColumns(
             {
-                "time_text": group(1),
+                # A line of this layout starts with its time, so the pattern need not run again for it.
+                "time_text": F.substring("clean", 1, 12),
                 "thread": group(2),
                 "level": group(3),
                 "logger": F.nullif(group(4), F.lit("")),

@@ -5,6 +5,7 @@ from logweave.functions import parsing as P
 from logweave.functions.patterns import parse_time_of_day
 from logweave.operators.parse import parse_logs
 from logweave.plans.daily import unify_log_layouts
+from logweave.plans.lines import full_layout_rows
 
 # Single parsing cases: (line, level, message, is_valid).
 CASES = [
@@ -64,6 +65,30 @@ def test_file_date_and_utc_helpers(spark):
     assert ts.strftime("%Y-%m-%d %H:%M:%S") == "2024-05-03 01:00:00"
 
 
+def test_full_layout_times(spark):
+    # Made-up lines, some of them damaged.
+    values = [
+        "15:18:00.000 [t 1] INFO  L - a b",
+        "23:59:59.999 [t] WARN  - \U0001f600 \r ",
+        "15:18:00.000 [t 1] INFO  L - a b",
+        " 15:18:00.000 [t] INFO  L - a",
+        "15:18:00.0000 [t] INFO  L - a",
+        "24:00:00.000 [t] INFO  L - a",
+        "15:18:00.000",
+        "",
+        None,
+    ]
+    got = full_layout_rows(lines_df(spark, values), "time_text", "level").collect()
+    assert sorted(map(tuple, got)) == [(1, "15:18:00.000", "INFO"), (2, "23:59:59.999", "WARN"), (3, "15:18:00.000", "INFO")]
+
+
+def test_reading_the_time_does_not_match_the_layout_again(spark, capsys):
+    """The optimizer repeats a column's expression wherever it is used, and the layout's pattern is slow."""
+    rows = full_layout_rows(lines_df(spark, ["15:18:00.000 [t] INFO  L - a"]), "time_text")
+    rows.select("line_id", P.time_ms("time_text").alias("ms")).filter("ms > 0").explain()
+    assert capsys.readouterr().out.count(r"\[(.*?)\]") == 1
+
+
 def test_dated_layout_is_unified(spark):
     # Made-up lines of the dated layout, some with a date, time or separator that does not fit.
     values = [
